@@ -3,13 +3,12 @@
 A refused request uses no stock, so the decision is not a running sum: with 10 in stock, requests 6, 6, 3
 give grant, refuse, grant. The plan splits the work so that only what truly needs an ordered fold gets one:
 
-1. products whose whole demand fits their stock grant every request, natively;
-2. for the other products, a request larger than the initial stock can never be granted, so it skips the fold;
-3. the remaining candidates are folded per product, in ``seq`` order, by ``mapInPandas`` over partitions
+1. products whose whole demand fits their stock grant every request natively; ``stock_after`` is the initial
+   stock minus the running total of quantities, which ``running_total`` computes in ordered buckets (no
+   single-task window);
+2. the other products' requests are folded per product, in ``seq`` order, by ``mapInPandas`` over partitions
    hashed by product and sorted by (product, seq). The fold streams Arrow batches and keeps one number per
-   product, so a hot product is never held in memory;
-4. ``stock_after`` for every request is the initial stock minus the running total of granted units, which
-   ``running_total`` computes in ordered buckets (no single-task window).
+   product, so a hot product is never held in memory; it emits the decision and the remaining stock.
 """
 
 from __future__ import annotations
@@ -34,6 +33,7 @@ _FOLD_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
         T.StructField("granted", T.BooleanType()),
+        T.StructField("stock_after", T.LongType()),
     ]
 )
 
@@ -45,8 +45,10 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         products = pdf["product_id"].to_numpy()
         quantities = pdf["quantity"].to_numpy()
         stocks = pdf["stock_quantity"].to_numpy()
-        granted = [False] * len(pdf)
-        for i in range(len(pdf)):
+        n = len(pdf)
+        granted = [False] * n
+        after = [0] * n
+        for i in range(n):
             product = products[i]
             if product != current:
                 current, remaining = product, int(stocks[i])
@@ -54,14 +56,15 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if q <= remaining:
                 remaining -= q
                 granted[i] = True
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "granted": granted})
+            after[i] = remaining
+        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "granted": granted, "stock_after": after})
 
 
-def fold_candidates(candidates: DataFrame, partitions: int | None = None) -> DataFrame:
-    """(seq, granted) for candidate requests, folded per product in ``seq`` order."""
-    n = partitions or candidates.sparkSession.sparkContext.defaultParallelism
+def fold_requests(requests: DataFrame, partitions: int | None = None) -> DataFrame:
+    """(seq, granted, stock_after) for requests folded per product in ``seq`` order."""
+    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     return (
-        candidates.select("seq", "product_id", "quantity", "stock_quantity")
+        requests.select("seq", "product_id", "quantity", "stock_quantity")
         .repartition(n, "product_id")
         .sortWithinPartitions("product_id", "seq")
         .mapInPandas(_fold_partition, _FOLD_SCHEMA)
@@ -82,21 +85,22 @@ def allocate(requests: DataFrame, products: DataFrame) -> DataFrame:
     sized = asked.join(demand, "product_id")
     fits = F.col("_demand") <= F.col("stock_quantity")
 
-    all_granted = sized.where(fits).select("seq", F.lit(True).alias("granted"))
+    easy = running_total(
+        sized.where(fits), "product_id", "seq", "quantity", "_used", stats_source=requests.select("seq")
+    ).select(
+        "seq", "product_id", "quantity", F.lit(True).alias("granted"),
+        (F.col("stock_quantity") - F.col("_used")).alias("stock_after"),
+    )
     contested = sized.where(~fits)
-    never = contested.where(F.col("quantity") > F.col("stock_quantity")).select("seq", F.lit(False).alias("granted"))
-    folded = fold_candidates(contested.where(F.col("quantity") <= F.col("stock_quantity")))
-
-    decided = all_granted.unionByName(never).unionByName(folded)
-    with_units = asked.join(decided, "seq").withColumn(
-        "_units", F.when(F.col("granted"), F.col("quantity")).otherwise(F.lit(0))
+    folded = contested.select("seq", "product_id", "quantity").join(
+        fold_requests(contested), "seq"
     )
-    return running_total(with_units, "product_id", "seq", "_units", "_granted_so_far").select(
+    return easy.unionByName(folded).select(
         "seq",
         "product_id",
         F.col("quantity").cast(T.IntegerType()).alias("quantity"),
         "granted",
-        (F.col("stock_quantity") - F.col("_granted_so_far")).cast(T.IntegerType()).alias("stock_after"),
+        F.col("stock_after").cast(T.IntegerType()).alias("stock_after"),
     )
 
 

@@ -28,14 +28,17 @@ def _is_numeric(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, T.NumericType)
 
 
-def value_buckets(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def value_buckets(
+    df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET, stats_source: DataFrame | None = None
+) -> DataFrame:
     """Add ``_bucket``: a bucket number that rises with ``order_col``.
 
     Numeric columns use equal-width buckets over [min, max], a pure function of the value. Other types use
     Spark's range partitioning; the assignment is then written to the checkpoint directory so that every
-    later read sees the same buckets.
+    later read sees the same buckets. ``stats_source`` (a cheaper table holding the same values, such as
+    the input of an expensive plan) supplies min, max and count when given.
     """
-    stats = df.agg(
+    stats = (df if stats_source is None else stats_source).agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     n = int(stats["n"] or 0)
@@ -79,13 +82,14 @@ def running_total(
     value: str,
     name: str,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    stats_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``name``: per ``group_col``, the sum of ``value`` over rows with ``order_col`` up to this row.
 
     A group holding a large share of rows is split into ordered buckets; each bucket's running sum starts
     from the group's total over earlier buckets.
     """
-    bucketed = value_buckets(df, order_col, rows_per_bucket)
+    bucketed = value_buckets(df, order_col, rows_per_bucket, stats_source)
     offsets = _bucket_offsets(bucketed, [group_col], F.col(value))
     within = (
         Window.partitionBy(group_col, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)

@@ -23,7 +23,6 @@ from tablekeeper.sources import specs
 from tablekeeper.sources import tables as S
 
 MONEY = T.DecimalType(10, 2)
-ZERO = F.lit(0).cast(MONEY)
 
 GUARD_REASONS = ("unknown_order", "unknown_product", "non_positive_quantity", "null_quantity")
 
