@@ -117,12 +117,13 @@ def violations(tables: dict[str, DataFrame], rules: TableRules) -> DataFrame:
     return out.select(F.lit(rules.table).alias("table_name"), "row_key", "rule").distinct()
 
 
-def split_clean(df: DataFrame, key: str, offending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``df`` into rows whose key offends nothing, and rows whose key offends, by key."""
-    bad_keys = offending.select(F.col("row_key").alias("_bad")).distinct()
-    clean = df.join(bad_keys, F.col(key) == F.col("_bad"), "left_anti")
-    bad = df.join(bad_keys, F.col(key) == F.col("_bad"), "left_semi")
-    return clean, bad
+def tag_rules(df: DataFrame, key: str, rules: DataFrame) -> DataFrame:
+    """``df`` with ``rules`` (the sorted rules its key breaks, NULL when none) and ``quarantined``.
+
+    ``rules`` holds one row per offending key, so the left join keeps every row of ``df`` exactly once.
+    """
+    tagged = df.join(rules, F.col(key) == F.col("row_key"), "left")
+    return tagged.select(*[df[c] for c in df.columns], "rules", F.col("row_key").isNotNull().alias("quarantined"))
 
 
 def rules_per_key(offending: DataFrame) -> DataFrame:

@@ -22,33 +22,38 @@ from tablekeeper import runtime
 from tablekeeper.functions.text import uid
 
 ROWS_PER_BUCKET = 1_000_000
+# Equal-width buckets are used only when the key range is at most this many times the row count.
+DENSE_SPREAD = 4
 
 
-def _is_numeric(df: DataFrame, col: str) -> bool:
-    return isinstance(df.schema[col].dataType, T.NumericType)
+def _is_integral(df: DataFrame, col: str) -> bool:
+    return isinstance(df.schema[col].dataType, T.IntegralType)
 
 
 def value_buckets(
     df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET, stats_source: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``_bucket``: a bucket number that rises with ``order_col``.
-
-    Numeric columns use equal-width buckets over [min, max], a pure function of the value. Other types use
-    Spark's range partitioning; the assignment is then written to the checkpoint directory so that every
-    later read sees the same buckets. ``stats_source`` (a cheaper table holding the same values, such as
-    the input of an expensive plan) supplies min, max and count when given.
+    """Add ``_bucket``: a bucket number that rises with ``order_col`` (whose values are distinct).
+
+    Distinct integers spread over a range at most ``DENSE_SPREAD`` times their count use equal-width
+    buckets over [min, max], a pure function of the value; a bucket then holds at most about
+    ``DENSE_SPREAD x rows_per_bucket`` rows. Any other column (sparse or clustered values, text, dates)
+    uses Spark's range partitioning, whose sampled bounds follow the actual distribution; the assignment
+    is then written to the checkpoint directory so that every later read sees the same buckets.
+    ``stats_source`` (a cheaper table holding the same values, such as the input of an expensive plan)
+    supplies min, max and count when given.
     """
     stats = (df if stats_source is None else stats_source).agg(
         F.min(order_col).alias("lo"), F.max(order_col).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     n = int(stats["n"] or 0)
     buckets = max(1, math.ceil(n / rows_per_bucket))
-    if _is_numeric(df, order_col):
-        if n == 0 or buckets == 1 or stats["lo"] == stats["hi"]:
-            return df.withColumn("_bucket", F.lit(0))
-        lo, hi = float(stats["lo"]), float(stats["hi"])
-        width = (hi - lo) / buckets
-        raw = F.floor((F.col(order_col).cast("double") - F.lit(lo)) / F.lit(width))
+    if n == 0 or buckets == 1 or stats["lo"] == stats["hi"]:
+        return df.withColumn("_bucket", F.lit(0))
+    if _is_integral(df, order_col) and int(stats["hi"]) - int(stats["lo"]) + 1 <= DENSE_SPREAD * n:
+        lo, hi = int(stats["lo"]), int(stats["hi"])
+        width = (hi - lo + 1) / buckets
+        raw = F.floor((F.col(order_col) - F.lit(lo)).cast("double") / F.lit(width))
         return df.withColumn("_bucket", F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int"))
     ranged = df.repartitionByRange(buckets, order_col).withColumn("_bucket", F.spark_partition_id())
     return runtime.reliable_checkpoint(ranged)

@@ -157,15 +157,15 @@ def insert_unique(
     required: list[str],
     existing: DataFrame | None = None,
     work_dir: str | None = None,
-    max_rounds: int = 64,
 ) -> DataFrame:
     """Outcome per batch row of inserting rows one by one in ``seq`` order into a table with unique keys.
 
     A row with a NULL required column is refused as 'not_null'. Otherwise it is refused as 'unique:<key>'
     when an existing row, or an accepted batch row with smaller ``seq``, holds the same value of that key
     (keys checked in the order given); a refused row blocks nothing. Rounds: a row that comes first on every
-    key among the undecided rows is accepted; rows clashing with accepted ones are refused; repeat. Each
-    round is a few aggregates and joins; rounds are as many as the longest chain of clashes. Each round's
+    key among the undecided rows is accepted; rows clashing with accepted ones are refused; repeat until every
+    row is decided. The undecided row with the smallest ``seq`` always wins its round, so each round makes
+    progress; rounds are as many as the longest chain of clashes. Each round is a few aggregates and joins. Each round's
     state is written under ``work_dir`` (or checkpointed) so lineage stays short.
 
     Returns batch columns plus ``outcome`` ('inserted' or the reason).
@@ -189,10 +189,12 @@ def insert_unique(
         return runtime.reliable_checkpoint(df)
 
     state = persist(base, 0)
-    for i in range(1, max_rounds + 1):
+    i = 0
+    while True:
         open_rows = state.where(F.col("outcome").isNull())
         if open_rows.isEmpty():
             break
+        i += 1
         firsts = None
         for k in unique_keys:
             first_k = open_rows.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(seq).alias(f"_first_{k}"))

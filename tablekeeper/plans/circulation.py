@@ -284,7 +284,7 @@ def assign_reader_keys(new_rows: DataFrame, existing: DataFrame, out_dir: str) -
     """Give new reader rows fresh UUID keys, written out before any child can refer to them.
 
     Keys are random (``uuid()``), so they are fixed by writing the rows once; a key equal to an existing
-    reader id (vanishingly rare) is redrawn until none clashes.
+    reader id or to another new key (vanishingly rare) is redrawn until none clashes.
     """
     spark = new_rows.sparkSession
     cols = ["first_name", "last_name", "email", "phone"]
@@ -297,7 +297,7 @@ def assign_reader_keys(new_rows: DataFrame, existing: DataFrame, out_dir: str) -
         bad = current.join(taken, F.col("id") == F.col("_taken"), "left_semi").select("id").unionByName(
             seen.where(F.col("_n") > 1).select("id")
         )
-        if bad.isEmpty() or attempt >= 8:
+        if bad.isEmpty():
             break
         attempt += 1
         good = current.join(bad, "id", "left_anti")

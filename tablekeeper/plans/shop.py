@@ -223,14 +223,17 @@ def add_order_items(shop: dict[str, DataFrame], requests: DataFrame, work_dir: s
     decisions = runtime.materialize(
         allocation.allocate(checked.where("accepted"), products), f"{work_dir}/decisions"
     )
-    granted = decisions.where("granted").select("seq", "product_id", "quantity")
+    # Number the granted requests on the written decisions (a cheap scan), then attach order and price.
+    granted = keys.with_serial(
+        decisions.where("granted").select("seq", "product_id", "quantity"),
+        "seq",
+        "new_item_id",
+        start=keys.max_key(items, "order_item_id"),
+    )
     priced = granted.join(products.select("product_id", "price"), "product_id").join(
         checked.select("seq", "order_id"), "seq"
     )
-    added = runtime.materialize(
-        keys.with_serial(priced, "seq", "new_item_id", start=keys.max_key(items, "order_item_id")),
-        f"{work_dir}/added",
-    )
+    added = runtime.materialize(priced, f"{work_dir}/added")
     outcomes = (
         checked.select("seq", "reason")
         .join(decisions.select("seq", "granted"), "seq", "left")
@@ -370,17 +373,25 @@ def validate_shop_tables(shop: dict[str, DataFrame]) -> DataFrame:
 def write_validated_tables(
     tables: dict[str, DataFrame], violations: DataFrame, key_of: dict[str, str], out_dir: str
 ) -> DataFrame:
-    """Write the violations once, then a clean copy of each table and its offending rows with rules."""
+    """Write the violations once, then each table once, split into clean and quarantined rows.
+
+    Every row is joined to its rules (one array per offending key, NULL for a clean row) and written to
+    ``<out_dir>/checked/<table>`` partitioned by ``quarantined``, so one scan of each table yields both
+    the clean copy (``quarantined=false``) and the offending rows with their rules (``quarantined=true``).
+    """
     spark = violations.sparkSession
     stored = runtime.materialize(violations, f"{out_dir}/violations")
     for name, key in key_of.items():
-        mine = stored.where(F.col("table_name") == name)
-        clean, _ = C.split_clean(tables[name], key, mine)
-        runtime.write_table(clean, f"{out_dir}/clean/{name}")
-        rules = C.rules_per_key(mine)
-        bad = tables[name].join(rules, F.col(key) == F.col("row_key"))
-        runtime.write_table(bad.drop("row_key"), f"{out_dir}/quarantine/{name}")
-    return spark.read.parquet(f"{out_dir}/violations")
+        rules = C.rules_per_key(stored.where(F.col("table_name") == name))
+        tagged = C.tag_rules(tables[name], key, rules)
+        runtime.write_table(tagged, f"{out_dir}/checked/{name}", partition_by=["quarantined"])
+    return spark.read.schema(stored.schema).parquet(f"{out_dir}/violations")
+
+
+def read_checked(spark: SparkSession, out_dir: str, name: str, quarantined: bool) -> DataFrame:
+    """The clean rows (``quarantined=False``) or the offending rows with rules of a table written above."""
+    rows = spark.read.parquet(f"{out_dir}/checked/{name}").where(F.col("quarantined") == F.lit(quarantined))
+    return rows.drop("quarantined", "rules") if not quarantined else rows.drop("quarantined")
 
 
 def run_validate_shop_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -56,10 +56,11 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back, cutting the lineage at a durable table.
 
-    A written table survives the loss of executors; a later action does not recompute the plan.
+    A written table survives the loss of executors; a later action does not recompute the plan. The read
+    reuses the written schema, so it runs no job to infer one.
     """
     write_table(df, path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Reading the lending, shop and circulation tables with their declared Spark types.
 
 Each table is one Parquet dataset named after the table, below a root folder given by the caller.
-``load`` reads a table and projects it onto its declared schema: the declared column order and types, with
-casts that Catalyst folds away when the stored type already matches, so predicate pushdown and column pruning
-still reach the scan.
+``load`` reads a table with its declared schema, so opening a table runs no job to infer one from file
+footers; Parquet columns are matched by name and predicate pushdown and column pruning reach the scan. Tables
+whose stored types may differ from the declared ones (raw loads) go through ``load_inferred``, which projects
+the stored columns onto the declared types with casts.
 """
 
 from __future__ import annotations
@@ -132,6 +133,14 @@ def conform_types(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema when it has one."""
+    schema = SCHEMAS.get(name)
+    if schema is None:
+        return spark.read.parquet(table_path(root, name))
+    return spark.read.schema(schema).parquet(table_path(root, name))
+
+
+def load_inferred(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` with the schema stored in its files, cast onto the declared types."""
     df = spark.read.parquet(table_path(root, name))
     schema = SCHEMAS.get(name)
     return conform_types(df, schema) if schema is not None else df

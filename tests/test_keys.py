@@ -28,3 +28,19 @@ def test_uuid_keys(spark):
     stable = keys.with_uuid(df, "u", from_cols=["id"], tag="t")
     assert stable.select("u").distinct().count() == 100
     assert [r.u for r in stable.orderBy("id").collect()] == [r.u for r in stable.orderBy("id").collect()]
+
+
+def test_serial_keys_with_outlying_values(spark):
+    # Most keys are dense, a few sit far away: equal-width buckets would put nearly every row in one bucket.
+    values = list(range(1000)) + [10**15 + i for i in range(10)]
+    df = spark.createDataFrame([(v,) for v in values], "seq bigint").repartition(3)
+    got = keys.with_serial(df, "seq", "k", rows_per_bucket=100).orderBy("seq").collect()
+    assert [r.k for r in got] == list(range(1, 1011))
+    sizes = keys.value_buckets(df, "seq", rows_per_bucket=100).groupBy("_bucket").count().collect()
+    assert len(sizes) > 1 and max(r["count"] for r in sizes) <= 400
+
+
+def test_dense_keys_bound_bucket_size(spark):
+    df = spark.range(0, 4000).selectExpr("id * 2 AS seq")
+    sizes = keys.value_buckets(df, "seq", rows_per_bucket=500).groupBy("_bucket").count().collect()
+    assert max(r["count"] for r in sizes) <= keys.DENSE_SPREAD * 500
