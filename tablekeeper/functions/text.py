@@ -6,6 +6,7 @@
 * ``trimmed_length``   - characters after dropping trailing spaces, the way a ``varchar(n)`` limit counts them.
 * ``uid``              - a stable UUID-shaped key: md5 hex of ``tag:key`` grouped 8-4-4-4-12.
 * ``is_uuid_text``     - true for 36-character lowercase hexadecimal UUID text.
+* ``refusal_message``  - an English sentence for a refusal reason, naming the key that caused it.
 """
 
 from __future__ import annotations
@@ -60,3 +61,22 @@ def uid(tag: str, key: str | Column) -> Column:
 
 def is_uuid_text(c: str | Column) -> Column:
     return _col(c).rlike(UUID_PATTERN)
+
+
+# Message templates per refusal reason; ``%s`` takes the key named in the request.
+REFUSAL_MESSAGES = {
+    "unknown_customer": "customer %s does not exist",
+    "unknown_order": "order %s does not exist",
+    "unknown_product": "product %s does not exist",
+    "non_positive_quantity": "quantity for product %s must be greater than zero",
+    "null_quantity": "quantity for product %s is missing",
+    "insufficient_stock": "not enough stock for product %s",
+}
+
+
+def refusal_message(reason: str | Column, key: str | Column) -> Column:
+    """The message for ``reason`` with ``key`` filled in; NULL for a reason without a template."""
+    out = F.lit(None).cast("string")
+    for code, template in REFUSAL_MESSAGES.items():
+        out = F.when(_col(reason) == F.lit(code), F.format_string(template, _col(key).cast("string"))).otherwise(out)
+    return out

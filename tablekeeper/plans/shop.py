@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekeeper import runtime
+from tablekeeper.functions.text import refusal_message
 from tablekeeper.operators import allocation, keys, mutations
 from tablekeeper.operators import constraints as C
 from tablekeeper.sources import specs
@@ -27,6 +28,15 @@ MONEY = T.DecimalType(10, 2)
 GUARD_REASONS = ("unknown_order", "unknown_product", "non_positive_quantity", "null_quantity")
 
 
+class RefusedCalls(RuntimeError):
+    """Raised by a strict run when any call is refused; no next table has been published."""
+
+
+def _refuse_strictly(refused: DataFrame, what: str) -> None:
+    if not refused.isEmpty():
+        raise RefusedCalls(f"{what}: some calls were refused; see the outcomes for their reasons")
+
+
 def as_money(c: Column) -> Column:
     """Exact decimal(10,2), or NULL when the value is outside its range."""
     return c.try_cast(MONEY)
@@ -175,14 +185,23 @@ def create_orders(
     }
 
 
-def write_create_orders(result: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write outcomes first (keys fixed once), then new orders, the next orders table, log and rejects."""
+def write_create_orders(result: dict[str, DataFrame], out_dir: str, strict: bool = False) -> DataFrame:
+    """Write outcomes first (keys fixed once), then the next orders table, the log and the refusals.
+
+    Refused calls are written with a message naming the customer. With ``strict``, any refusal raises
+    ``RefusedCalls`` before the next orders table or the log is written.
+    """
     spark = result["outcomes"].sparkSession
     outcomes = runtime.materialize(result["outcomes"], f"{out_dir}/outcomes")
+    refused = outcomes.where(F.col("outcome") != "created")
+    if strict:
+        _refuse_strictly(refused, "create_orders")
     runtime.write_table(result["next_orders"], f"{out_dir}/shop_orders")
     runtime.write_table(result["log_entries"], f"{out_dir}/order_log", mode="append")
-    runtime.write_table(outcomes.where(F.col("outcome") != "created"), f"{out_dir}/rejected")
-    return spark.read.parquet(f"{out_dir}/outcomes")
+    runtime.write_table(
+        refused.withColumn("message", refusal_message("outcome", "customer_id")), f"{out_dir}/rejected"
+    )
+    return spark.read.schema(outcomes.schema).parquet(f"{out_dir}/outcomes")
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -301,12 +320,29 @@ def read_snapshot(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {r["table_name"]: spark.read.parquet(r["path"]) for r in rows}
 
 
-def write_add_order_items(result: dict[str, DataFrame], work_dir: str) -> DataFrame:
+def write_add_order_items(
+    result: dict[str, DataFrame], work_dir: str, requests: DataFrame | None = None, strict: bool = False
+) -> DataFrame:
+    """Write the outcomes, the refused requests, then the next items, products and orders as one snapshot.
+
+    Refused requests carry a message naming the order or product (from ``requests`` when given). With
+    ``strict``, any refusal raises ``RefusedCalls`` before the snapshot is written.
+    """
     spark = result["outcomes"].sparkSession
     outcomes = runtime.materialize(result["outcomes"], f"{work_dir}/outcomes")
-    runtime.write_table(outcomes.where(F.col("outcome") != "added"), f"{work_dir}/rejected")
+    refused = outcomes.where(F.col("outcome") != "added")
+    if strict:
+        _refuse_strictly(refused, "add_order_items")
+    if requests is not None:
+        refused = refused.join(requests.select("seq", "order_id", "product_id"), "seq", "left").withColumn(
+            "message",
+            refusal_message(
+                "outcome", F.when(F.col("outcome") == "unknown_order", F.col("order_id")).otherwise(F.col("product_id"))
+            ),
+        )
+    runtime.write_table(refused, f"{work_dir}/rejected")
     write_snapshot(result, ["order_items", "shop_products", "shop_orders"], f"{work_dir}/next")
-    return spark.read.parquet(f"{work_dir}/outcomes")
+    return spark.read.schema(outcomes.schema).parquet(f"{work_dir}/outcomes")
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -1,6 +1,8 @@
 import datetime as dt
+import os
 from decimal import Decimal as D
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from helpers import duck, rows, table
@@ -133,6 +135,40 @@ def test_add_order_items_order_flow(spark, work_dir):
     assert set(shop.read_snapshot(spark, f"{work_dir}/next")) == {"order_items", "shop_products", "shop_orders"}
 
 
+def test_add_order_items_refusals_written_with_messages(spark, work_dir):
+    t = shop_tables(spark)
+    requests = spark.createDataFrame(
+        [(1, 1, 1, 9), (2, 99, 1, 1), (3, 1, 42, 1), (4, 1, 2, 0), (5, 1, 2, None), (6, 1, 3, 5)],
+        "seq long, order_id long, product_id long, quantity int",
+    )
+    outcomes = shop.write_add_order_items(shop.add_order_items(t, requests, f"{work_dir}/a"), f"{work_dir}/a", requests)
+    assert rows(outcomes.select("seq", "outcome")) == [
+        (1, "insufficient_stock"), (2, "unknown_order"), (3, "unknown_product"), (4, "non_positive_quantity"),
+        (5, "null_quantity"), (6, "added")]
+    messages = {r.seq: r.message for r in spark.read.parquet(f"{work_dir}/a/rejected").collect()}
+    assert messages == {1: "not enough stock for product 1", 2: "order 99 does not exist",
+                        3: "product 42 does not exist", 4: "quantity for product 2 must be greater than zero",
+                        5: "quantity for product 2 is missing"}
+    assert set(shop.read_snapshot(spark, f"{work_dir}/a/next")) == {"order_items", "shop_products", "shop_orders"}
+
+
+def test_strict_run_publishes_nothing_on_refusal(spark, work_dir):
+    t = shop_tables(spark)
+    requests = spark.createDataFrame([(1, 1, 1, 1), (2, 99, 1, 1)], "seq long, order_id long, product_id long, quantity int")
+    result = shop.add_order_items(t, requests, f"{work_dir}/s")
+    with pytest.raises(shop.RefusedCalls):
+        shop.write_add_order_items(result, f"{work_dir}/s", requests, strict=True)
+    assert not os.path.exists(f"{work_dir}/s/next/manifest")
+    created = shop.create_orders(t["shop_orders"], t["shop_customers"],
+                                 spark.createDataFrame([(1, 1), (2, 99)], "seq long, customer_id long"), NOW)
+    with pytest.raises(shop.RefusedCalls):
+        shop.write_create_orders(created, f"{work_dir}/c", strict=True)
+    assert not os.path.exists(f"{work_dir}/c/shop_orders")
+    shop.write_create_orders(created, f"{work_dir}/c2")
+    refused = spark.read.parquet(f"{work_dir}/c2/rejected").collect()
+    assert [(r.seq, r.message) for r in refused] == [(2, "customer 99 does not exist")]
+
+
 def test_item_changes_recompute_touched_orders(spark):
     t = shop_tables(spark)
     changes = spark.createDataFrame([
