@@ -6,9 +6,19 @@ give grant, refuse, grant. The plan splits the work so that only what truly need
 1. products whose whole demand fits their stock grant every request natively; ``stock_after`` is the initial
    stock minus the running total of quantities, which ``running_total`` computes in ordered buckets (no
    single-task window);
-2. the other products' requests are folded per product, in ``seq`` order, by ``mapInPandas`` over partitions
-   hashed by product and sorted by (product, seq). The fold streams Arrow batches and keeps one number per
-   product, so a hot product is never held in memory; it emits the decision and the remaining stock.
+2. the other (contested) products' requests are folded per product, in ``seq`` order, by ``mapInPandas`` over
+   partitions hashed by product and sorted by (product, seq). The fold streams Arrow batches and keeps one
+   number per product, so a hot product is never held in memory; it emits the decision and the remaining stock.
+
+A contested product with more than ``FOLD_ROWS`` requests would make that fold one long task, so such
+products are first narrowed in parallel rounds. With remaining stock ``r`` and running demand ``P`` over the
+undecided requests in ``seq`` order, every request with ``P <= r`` is granted; the first request past that
+point is refused, and the stock left, ``r'``, is smaller than its quantity, so every later request asking for
+more than ``r'`` is refused too. Only later requests with quantity ``<= r'`` stay undecided, with stock
+``r'``. Each round grants or refuses at least one request and lowers the stock, so rounds are at most one
+more than the largest quantity asked for, and usually a handful. Once no product has more than ``FOLD_ROWS``
+undecided requests, the fold finishes them, and the stock after every request is one running total of the
+granted quantities.
 """
 
 from __future__ import annotations
@@ -22,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tablekeeper import runtime
 from tablekeeper.operators.keys import running_total
 
 # The fold runs in Python workers; ship this module's code with it rather than relying on worker imports.
@@ -29,6 +40,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECISION_COLUMNS = ("seq", "product_id", "quantity", "granted", "stock_after")
 
+# Largest number of one product's undecided requests that the ordered fold takes in one task.
+FOLD_ROWS = 2_000_000
+
 _FOLD_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -63,15 +77,78 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def fold_requests(requests: DataFrame, partitions: int | None = None) -> DataFrame:
     """(seq, granted, stock_after) for requests folded per product in ``seq`` order."""
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
+    # Every request of a product must reach one task. Spark drops a repartition on ``product_id`` when the
+    # input already looks partitioned by it (after a join on the product), and adaptive execution may then
+    # read that join's shuffle locally, which no longer groups by product. A shuffle on a hash of the key
+    # is never taken for the join's partitioning, so it stays in the plan.
     return (
         requests.select("seq", "product_id", "quantity", "stock_quantity")
-        .repartition(n, "product_id")
+        .repartition(n, F.xxhash64("product_id"))
         .sortWithinPartitions("product_id", "seq")
         .mapInPandas(_fold_partition, _FOLD_SCHEMA)
     )
 
 
-def allocate(requests: DataFrame, products: DataFrame) -> DataFrame:
+def _narrow(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One parallel round over (seq, product_id, quantity, _r): (granted seqs, still undecided rows)."""
+    run = runtime.reliable_checkpoint(running_total(undecided, "product_id", "seq", "quantity", "_p"))
+    fits = F.col("_p") <= F.col("_r")
+    granted = run.where(fits).select("seq")
+    per_product = run.groupBy("product_id").agg(
+        F.min(F.when(~fits, F.col("seq"))).alias("_stop"),
+        F.coalesce(F.max(F.when(fits, F.col("_p"))), F.lit(0)).alias("_used"),
+    )
+    rest = (
+        run.join(per_product, "product_id")
+        .where(F.col("_stop").isNotNull() & (F.col("seq") > F.col("_stop")))
+        .withColumn("_r", F.col("_r") - F.col("_used"))
+        .where(F.col("quantity") <= F.col("_r"))
+        .select("seq", "product_id", "quantity", "_r")
+    )
+    return granted, runtime.reliable_checkpoint(rest)
+
+
+def _largest_group(undecided: DataFrame) -> int:
+    top = undecided.groupBy("product_id").count().agg(F.max("count")).first()[0]
+    return int(top or 0)
+
+
+def decide_contested(contested: DataFrame, fold_rows: int = FOLD_ROWS) -> DataFrame:
+    """(seq, product_id, quantity, granted, stock_after) for requests of products whose demand exceeds stock.
+
+    ``contested`` has seq, product_id, quantity and the product's stock_quantity (longs).
+    """
+    undecided = contested.select("seq", "product_id", "quantity", F.col("stock_quantity").alias("_r"))
+    if _largest_group(undecided) <= fold_rows:
+        folded = fold_requests(undecided.withColumnRenamed("_r", "stock_quantity"))
+        return contested.select("seq", "product_id", "quantity").join(folded, "seq")
+    granted_parts = []
+    while True:
+        largest = _largest_group(undecided)
+        if largest == 0:
+            break
+        if largest <= fold_rows:
+            folded = fold_requests(undecided.withColumnRenamed("_r", "stock_quantity"))
+            granted_parts.append(folded.where("granted").select("seq"))
+            break
+        granted, undecided = _narrow(undecided)
+        granted_parts.append(runtime.reliable_checkpoint(granted))
+    granted_seqs = granted_parts[0]
+    for part in granted_parts[1:]:
+        granted_seqs = granted_seqs.unionByName(part)
+    decided = contested.join(granted_seqs.withColumn("granted", F.lit(True)), "seq", "left").withColumn(
+        "granted", F.coalesce("granted", F.lit(False))
+    )
+    used = running_total(
+        decided.withColumn("_g", F.when(F.col("granted"), F.col("quantity")).otherwise(F.lit(0))),
+        "product_id", "seq", "_g", "_used",
+    )
+    return used.select(
+        "seq", "product_id", "quantity", "granted", (F.col("stock_quantity") - F.col("_used")).alias("stock_after")
+    )
+
+
+def allocate(requests: DataFrame, products: DataFrame, fold_rows: int = FOLD_ROWS) -> DataFrame:
     """Decide each request (seq, product_id, quantity) against ``products`` (product_id, stock_quantity).
 
     Requests must have distinct ``seq``, a known product and a positive quantity. Returns one row per
@@ -91,10 +168,7 @@ def allocate(requests: DataFrame, products: DataFrame) -> DataFrame:
         "seq", "product_id", "quantity", F.lit(True).alias("granted"),
         (F.col("stock_quantity") - F.col("_used")).alias("stock_after"),
     )
-    contested = sized.where(~fits)
-    folded = contested.select("seq", "product_id", "quantity").join(
-        fold_requests(contested), "seq"
-    )
+    folded = decide_contested(sized.where(~fits).select("seq", "product_id", "quantity", "stock_quantity"), fold_rows)
     return easy.unionByName(folded).select(
         "seq",
         "product_id",

@@ -113,6 +113,33 @@ def test_allocation_matches_sequential_model(spark, stock, asks):
         assert summary[k].granted_units + summary[k].final_stock == v
 
 
+@settings(max_examples=8, deadline=None)
+@given(
+    stock=st.lists(st.integers(min_value=0, max_value=30), min_size=1, max_size=3),
+    asks=st.lists(st.tuples(st.integers(min_value=0, max_value=2), st.integers(min_value=1, max_value=9)),
+                  min_size=1, max_size=60),
+    fold_rows=st.sampled_from([0, 2, 5]),
+)
+def test_allocation_in_parallel_rounds_matches_sequential_model(spark, stock, asks, fold_rows):
+    """Products with more undecided requests than ``fold_rows`` are narrowed in parallel rounds first."""
+    stock_map = {i + 1: s for i, s in enumerate(stock)}
+    requests = [(seq * 5 + 1, (p % len(stock)) + 1, q) for seq, (p, q) in enumerate(asks)]
+    products = table(spark, "shop_products", [(k, "P", D("1.00"), v) for k, v in stock_map.items()])
+    req = spark.createDataFrame(requests, "seq long, product_id long, quantity int").repartition(2)
+    decided = allocation.allocate(req, products, fold_rows=fold_rows)
+    assert rows(decided) == rows(sequential_allocation(stock_map, requests))
+
+
+def test_allocation_rounds_on_one_hot_product(spark):
+    """One product with most requests and far too little stock; every round must agree with the loop."""
+    requests = [(i, 1 if i % 10 else 2, (i * 7) % 9 + 1) for i in range(1, 400)]
+    stock_map = {1: 150, 2: 40}
+    products = table(spark, "shop_products", [(k, "P", D("1.00"), v) for k, v in stock_map.items()])
+    req = spark.createDataFrame(requests, "seq long, product_id long, quantity int").repartition(3)
+    decided = allocation.allocate(req, products, fold_rows=10)
+    assert rows(decided) == rows(sequential_allocation(stock_map, requests))
+
+
 def test_add_order_items_order_flow(spark, work_dir):
     """Customer 5 and product 6 (price 100.00, stock 10) join the seed; an order for 6 units is added."""
     t = shop_tables(spark)
