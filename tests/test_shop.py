@@ -223,3 +223,29 @@ def test_validate_shop_tables(spark):
     assert ("shop_customers", 7, "length:full_name") in got and ("order_items", 2, "key") in got
     assert ("order_items", 5, "reference:order_id") in got and ("shop_customers", 7, "unique:email") not in got
     assert got == duck(reference_sql("shop_violations"), t)
+
+
+def test_allocation_on_full_tables_matches_loop(spark, data_dir):
+    """Every distinct order item of the sf0.1 tables as a request (seq = item key), against a plain loop.
+
+    Hot products here have tens of thousands of requests; all of one product's requests must be decided in
+    one ordered pass however adaptive execution re-plans the joins before the fold.
+    """
+    from pyspark.sql import functions as F
+
+    from tablekeeper.sources import tables as S
+
+    root = os.path.join(data_dir, "sf0.1")
+    products = S.load(spark, root, "shop_products")
+    requests = (
+        S.load(spark, root, "order_items").dropDuplicates(["order_item_id"])
+        .where(F.col("quantity") > 0)
+        .join(products.select("product_id"), "product_id", "left_semi")
+        .select(F.col("order_item_id").alias("seq"), "product_id", "quantity")
+    )
+    decided = allocation.allocate(requests, products)
+    stock = {r.product_id: r.stock_quantity for r in products.collect()}
+    asked = [(r.seq, r.product_id, r.quantity) for r in requests.collect()]
+    expected = {seq: (ok, left) for seq, _, _, ok, left in sequential_allocation(stock, asked)}
+    got = {r.seq: (r.granted, r.stock_after) for r in decided.collect()}
+    assert got == expected
