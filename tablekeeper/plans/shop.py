@@ -234,8 +234,8 @@ def add_order_items(shop: dict[str, DataFrame], requests: DataFrame, work_dir: s
     """Validate, allocate stock, insert granted items at the current price, reduce stock, refresh totals.
 
     The guard and allocation decisions are written once under ``work_dir``; every output derives from them.
-    Returns outcomes (seq, outcome, new_item_id, price) and the next order_items, shop_products and
-    shop_orders tables.
+    Returns outcomes (seq, outcome, new_item_id, price), the refused requests with a message naming the order
+    or product, and the next order_items, shop_products and shop_orders tables.
     """
     items, products, orders = shop["order_items"], shop["shop_products"], shop["shop_orders"]
     checked = runtime.materialize(validate_order_items(orders, products, requests), f"{work_dir}/guards")
@@ -266,6 +266,13 @@ def add_order_items(shop: dict[str, DataFrame], requests: DataFrame, work_dir: s
             "price",
         )
     )
+    named = F.when(F.col("outcome") == "unknown_order", F.col("order_id")).otherwise(F.col("product_id"))
+    refused = (
+        outcomes.where(F.col("outcome") != "added")
+        .select("seq", "outcome")
+        .join(checked.select("seq", "order_id", "product_id", "quantity"), "seq")
+        .withColumn("message", refusal_message("outcome", named))
+    )
     new_items = added.select(
         F.col("new_item_id").alias("order_item_id"), "order_id", "product_id", "quantity", "price"
     )
@@ -274,6 +281,7 @@ def add_order_items(shop: dict[str, DataFrame], requests: DataFrame, work_dir: s
     next_orders = refresh_totals(orders, next_items, touched)
     return {
         "outcomes": outcomes,
+        "refused": refused,
         "order_items": next_items,
         "shop_products": allocation.reduce_stock(products, decisions),
         "shop_orders": next_orders,
@@ -320,27 +328,16 @@ def read_snapshot(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     return {r["table_name"]: spark.read.parquet(r["path"]) for r in rows}
 
 
-def write_add_order_items(
-    result: dict[str, DataFrame], work_dir: str, requests: DataFrame | None = None, strict: bool = False
-) -> DataFrame:
+def write_add_order_items(result: dict[str, DataFrame], work_dir: str, strict: bool = False) -> DataFrame:
     """Write the outcomes, the refused requests, then the next items, products and orders as one snapshot.
 
-    Refused requests carry a message naming the order or product (from ``requests`` when given). With
-    ``strict``, any refusal raises ``RefusedCalls`` before the snapshot is written.
+    With ``strict``, any refusal raises ``RefusedCalls`` before the snapshot is written.
     """
     spark = result["outcomes"].sparkSession
     outcomes = runtime.materialize(result["outcomes"], f"{work_dir}/outcomes")
-    refused = outcomes.where(F.col("outcome") != "added")
     if strict:
-        _refuse_strictly(refused, "add_order_items")
-    if requests is not None:
-        refused = refused.join(requests.select("seq", "order_id", "product_id"), "seq", "left").withColumn(
-            "message",
-            refusal_message(
-                "outcome", F.when(F.col("outcome") == "unknown_order", F.col("order_id")).otherwise(F.col("product_id"))
-            ),
-        )
-    runtime.write_table(refused, f"{work_dir}/rejected")
+        _refuse_strictly(outcomes.where(F.col("outcome") != "added"), "add_order_items")
+    runtime.write_table(result["refused"], f"{work_dir}/rejected")
     write_snapshot(result, ["order_items", "shop_products", "shop_orders"], f"{work_dir}/next")
     return spark.read.schema(outcomes.schema).parquet(f"{work_dir}/outcomes")
 

@@ -168,7 +168,7 @@ def test_add_order_items_refusals_written_with_messages(spark, work_dir):
         [(1, 1, 1, 9), (2, 99, 1, 1), (3, 1, 42, 1), (4, 1, 2, 0), (5, 1, 2, None), (6, 1, 3, 5)],
         "seq long, order_id long, product_id long, quantity int",
     )
-    outcomes = shop.write_add_order_items(shop.add_order_items(t, requests, f"{work_dir}/a"), f"{work_dir}/a", requests)
+    outcomes = shop.write_add_order_items(shop.add_order_items(t, requests, f"{work_dir}/a"), f"{work_dir}/a")
     assert rows(outcomes.select("seq", "outcome")) == [
         (1, "insufficient_stock"), (2, "unknown_order"), (3, "unknown_product"), (4, "non_positive_quantity"),
         (5, "null_quantity"), (6, "added")]
@@ -184,7 +184,7 @@ def test_strict_run_publishes_nothing_on_refusal(spark, work_dir):
     requests = spark.createDataFrame([(1, 1, 1, 1), (2, 99, 1, 1)], "seq long, order_id long, product_id long, quantity int")
     result = shop.add_order_items(t, requests, f"{work_dir}/s")
     with pytest.raises(shop.RefusedCalls):
-        shop.write_add_order_items(result, f"{work_dir}/s", requests, strict=True)
+        shop.write_add_order_items(result, f"{work_dir}/s", strict=True)
     assert not os.path.exists(f"{work_dir}/s/next/manifest")
     created = shop.create_orders(t["shop_orders"], t["shop_customers"],
                                  spark.createDataFrame([(1, 1), (2, 99)], "seq long, customer_id long"), NOW)
