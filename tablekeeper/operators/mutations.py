@@ -165,8 +165,8 @@ def insert_unique(
     (keys checked in the order given); a refused row blocks nothing. Rounds: a row that comes first on every
     key among the undecided rows is accepted; rows clashing with accepted ones are refused; repeat until every
     row is decided. The undecided row with the smallest ``seq`` always wins its round, so each round makes
-    progress; rounds are as many as the longest chain of clashes. Each round is a few aggregates and joins. Each round's
-    state is written under ``work_dir`` (or checkpointed) so lineage stays short.
+    progress; rounds are as many as the longest chain of clashes. Each round is a few aggregates and joins,
+    and its state is written under ``work_dir`` (or checkpointed) so lineage stays short.
 
     Returns batch columns plus ``outcome`` ('inserted' or the reason).
     """
