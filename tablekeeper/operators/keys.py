@@ -33,9 +33,16 @@ def _is_integral(df: DataFrame, col: str) -> bool:
 def value_buckets(
     df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET, stats_source: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``_bucket``: a bucket number that rises with ``order_col`` (whose values are distinct).
+    """Add ``_bucket``: a bucket number that rises with ``order_col`` (see ``_value_buckets``)."""
+    return _value_buckets(df, order_col, rows_per_bucket, stats_source)[0]
 
-    Distinct integers spread over a range at most ``DENSE_SPREAD`` times their count use equal-width
+
+def _value_buckets(
+    df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET, stats_source: DataFrame | None = None
+) -> tuple[DataFrame, int]:
+    """``df`` with ``_bucket``, a bucket number that rises with ``order_col`` (distinct values), and the count.
+
+    Up to ``rows_per_bucket`` rows form one bucket. Otherwise distinct integers spread over a range at most ``DENSE_SPREAD`` times their count use equal-width
     buckets over [min, max], a pure function of the value; a bucket then holds at most about
     ``DENSE_SPREAD x rows_per_bucket`` rows. Any other column (sparse or clustered values, text, dates)
     uses Spark's range partitioning, whose sampled bounds follow the actual distribution; the assignment
@@ -49,14 +56,14 @@ def value_buckets(
     n = int(stats["n"] or 0)
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if n == 0 or buckets == 1 or stats["lo"] == stats["hi"]:
-        return df.withColumn("_bucket", F.lit(0))
+        return df.withColumn("_bucket", F.lit(0)), 1
     if _is_integral(df, order_col) and int(stats["hi"]) - int(stats["lo"]) + 1 <= DENSE_SPREAD * n:
         lo, hi = int(stats["lo"]), int(stats["hi"])
         width = (hi - lo + 1) / buckets
         raw = F.floor((F.col(order_col) - F.lit(lo)).cast("double") / F.lit(width))
-        return df.withColumn("_bucket", F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int"))
+        return df.withColumn("_bucket", F.least(F.greatest(raw, F.lit(0)), F.lit(buckets - 1)).cast("int")), buckets
     ranged = df.repartitionByRange(buckets, order_col).withColumn("_bucket", F.spark_partition_id())
-    return runtime.reliable_checkpoint(ranged)
+    return runtime.reliable_checkpoint(ranged), buckets
 
 
 def _bucket_offsets(bucketed: DataFrame, group_cols: list[str], value: Column) -> DataFrame:
@@ -70,9 +77,14 @@ def with_serial(
     df: DataFrame, order_col: str, name: str, start: int = 0, rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """Add ``name`` = start + the 1-based rank of ``order_col`` (values must be distinct)."""
-    bucketed = value_buckets(df, order_col, rows_per_bucket)
-    offsets = _bucket_offsets(bucketed, [], F.lit(1))
+    bucketed, buckets = _value_buckets(df, order_col, rows_per_bucket)
     within = Window.partitionBy("_bucket").orderBy(order_col)
+    if buckets == 1:
+        # At most ``rows_per_bucket`` rows: one window, no offsets.
+        return bucketed.withColumn(
+            name, (F.lit(start) + F.row_number().over(within)).cast(T.LongType())
+        ).drop("_bucket")
+    offsets = _bucket_offsets(bucketed, [], F.lit(1))
     return (
         bucketed.join(F.broadcast(offsets), "_bucket")
         .withColumn(name, (F.lit(start) + F.col("_prior") + F.row_number().over(within)).cast(T.LongType()))
@@ -94,11 +106,13 @@ def running_total(
     A group holding a large share of rows is split into ordered buckets; each bucket's running sum starts
     from the group's total over earlier buckets.
     """
-    bucketed = value_buckets(df, order_col, rows_per_bucket, stats_source)
-    offsets = _bucket_offsets(bucketed, [group_col], F.col(value))
+    bucketed, buckets = _value_buckets(df, order_col, rows_per_bucket, stats_source)
     within = (
         Window.partitionBy(group_col, "_bucket").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
     )
+    if buckets == 1:
+        return bucketed.withColumn(name, F.sum(value).over(within)).drop("_bucket")
+    offsets = _bucket_offsets(bucketed, [group_col], F.col(value))
     return (
         bucketed.join(offsets, [group_col, "_bucket"])
         .withColumn(name, F.col("_prior") + F.sum(value).over(within))
