@@ -365,9 +365,8 @@ def apply_item_changes(items: DataFrame, orders: DataFrame, changes: DataFrame)
         "order_item_id", "order_id", "product_id", "quantity", F.col("price").cast(MONEY).alias("price")
     )
     next_items = kept.unionByName(rewritten)
-    before = current.join(changes.select("order_item_id").distinct(), "order_item_id", "left_semi").select(
-        "order_id"
-    )
+    # ``latest`` already holds each changed item key once.
+    before = current.join(latest.select("order_item_id"), "order_item_id", "left_semi").select("order_id")
     after = changes.where(F.col("op") != "DELETE").select("order_id")
     touched = before.unionByName(after).where(F.col("order_id").isNotNull()).distinct()
     return {"order_items": next_items, "shop_orders": refresh_totals(orders, next_items, touched)}
