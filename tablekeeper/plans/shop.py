@@ -369,7 +369,27 @@ def apply_item_changes(items: DataFrame, orders: DataFrame, changes: DataFrame)
     before = current.join(latest.select("order_item_id"), "order_item_id", "left_semi").select("order_id")
     after = changes.where(F.col("op") != "DELETE").select("order_id")
     touched = before.unionByName(after).where(F.col("order_id").isNotNull()).distinct()
-    return {"order_items": next_items, "shop_orders": refresh_totals(orders, next_items, touched)}
+    return {
+        "order_items": next_items,
+        "shop_orders": refresh_totals(orders, next_items, touched),
+        "touched": touched,
+    }
+
+
+def write_item_changes(
+    items: DataFrame, orders: DataFrame, changes: DataFrame, out_dir: str
+) -> dict[str, DataFrame]:
+    """Apply item changes and write the next items and orders tables under ``out_dir``.
+
+    The next items and the touched order keys are written first; the new totals are then computed from
+    those written tables, so the change plan runs once rather than once per output.
+    """
+    result = apply_item_changes(items, orders, changes)
+    next_items = runtime.materialize(result["order_items"], f"{out_dir}/order_items")
+    touched = runtime.materialize(result["touched"], f"{out_dir}/touched")
+    runtime.write_table(refresh_totals(orders, next_items, touched), f"{out_dir}/shop_orders")
+    next_orders = next_items.sparkSession.read.schema(orders.schema).parquet(f"{out_dir}/shop_orders")
+    return {"order_items": next_items, "shop_orders": next_orders}
 
 
 # ---------------------------------------------------------------------------------------------------------

@@ -249,3 +249,16 @@ def test_allocation_on_full_tables_matches_loop(spark, data_dir):
     expected = {seq: (ok, left) for seq, _, _, ok, left in sequential_allocation(stock, asked)}
     got = {r.seq: (r.granted, r.stock_after) for r in decided.collect()}
     assert got == expected
+
+
+def test_written_item_changes_equal_the_lazy_result(spark, work_dir):
+    t = shop_tables(spark)
+    changes = spark.createDataFrame([
+        (1, "DELETE", 3, None, None, None, None),
+        (2, "UPDATE", 1, 3, 1, 2, D("10.00")),
+        (3, "INSERT", 9, 77, 1, 1, D("10.00")),
+    ], "seq long, op string, order_item_id long, order_id long, product_id long, quantity int, price decimal(10,2)")
+    lazy = shop.apply_item_changes(t["order_items"], t["shop_orders"], changes)
+    written = shop.write_item_changes(t["order_items"], t["shop_orders"], changes, f"{work_dir}/changes")
+    assert rows(written["shop_orders"]) == rows(lazy["shop_orders"])
+    assert rows(written["order_items"]) == rows(lazy["order_items"])
