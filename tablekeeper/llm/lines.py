@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A line is boilerplate on more than this part of a site's pages, and on no fewer pages than the second figure.
-MOST_OF_SITE = 0.3
+MOST_OF_SITE = 0.1
 LEAST_PAGES = 10
 
 
@@ -35,7 +35,8 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", mo
     """Take boilerplate lines out of ``text_col``; every other column, and every row, stays.
 
     Adds ``n_lines`` and ``n_dropped``. Lines compare without surrounding spaces; blank lines are kept and never
-    counted. Rows without a site form one site. A null text stays null, with no lines.
+    counted. Rows without a site form one site. A null text stays null, with no lines. A page on which every line is
+    boilerplate is one of many copies, not content in a frame; it stays whole, for de-duplication to judge.
     """
     line_keys = lambda text: F.transform(F.split(text, "\n"), F.trim)
     site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
@@ -54,7 +55,7 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", mo
     joined = pages.withColumn("_site", site).join(boilerplate, "_site", "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line: ~F.array_contains(F.col("_drop"), F.trim(line)))
-    keep = F.when(F.col("_drop").isNull(), lines).otherwise(left)
+    keep = F.when(F.col("_drop").isNotNull() & F.exists(left, lambda line: F.trim(line) != ""), left).otherwise(lines)
     return (
         joined.withColumn("_left", keep)
         .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))

@@ -149,14 +149,16 @@ def map_texts(docs: DataFrame, text_col: str, make: Callable, fields: str, keep:
     ``make()`` runs once in each task and returns a function of (batch, texts) that gives one array per field. The
     batch also has the columns ``also``. No other column of ``docs`` is read.
     """
-    added = StructType.fromDDL(fields)
+    added, kept = StructType.fromDDL(fields), len(keep)
     rows = docs.select(*(F.col(c).alias(f"_{n}") for n, c in enumerate(keep)), F.col(text_col).alias("text"), *(c.alias(n) for n, c in also.items()))
 
+    names = [*rows.columns[:kept], *added.names]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch, texts in slices(batches):
             new = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(batch, texts)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], *new], names=[*rows.columns[: len(keep)], *added.names])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:kept], *new], names=names)
 
-    found = rows.mapInArrow(run, StructType([*rows.schema.fields[: len(keep)], *added.fields]))
+    found = rows.mapInArrow(run, StructType([*rows.schema.fields[:kept], *added.fields]))
     return found.toDF(*keep, *added.names)
