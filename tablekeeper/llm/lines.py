@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablekeeper import runtime
+
 #: A line is boilerplate on more than this part of a site's pages, and on no fewer pages than the second figure.
 MOST_OF_SITE = 0.1
 LEAST_PAGES = 10
@@ -68,4 +70,6 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", mo
 def run_drop_boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:
     """Clean every web page of the lines that its host repeats."""
     pages = spark.read.parquet(f"{root}/pages.parquet")
-    return drop_boilerplate(pages.select("page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text")), "host")
+    texts = pages.select("page_id", host_of(F.col("url")).alias("host"), html_lines(F.col("html")).alias("text"))
+    # Both reads below would otherwise parse the HTML again.
+    return drop_boilerplate(runtime.materialize(texts, f"{runtime.new_work_dir(spark, 'lines')}/texts"), "host")
