@@ -15,11 +15,15 @@ def held_out(id_col: str = "doc_id") -> F.Column:
 def per_group(rows: DataFrame, group: str, id_col: str, limit: int) -> DataFrame:
     """Up to ``limit`` rows of each group, picked and numbered (column ``nth``) by a hash of the id.
 
-    A group's count first thins its rows to a few times the number wanted, so ranking them never gathers a whole
-    group in one task. Rows whose group is null are left out.
+    For groups that are few by nature, such as languages or labels. Ids are picked first and texts fetched after:
+    a group's count thins its ids to a few times the number wanted, so ranking them never gathers a whole group in
+    one task. Both broadcasts are bounded, by the number of groups and by ``limit`` times that. Rows whose group is
+    null are left out; of rows with equal ids, all or none are picked.
     """
-    counts = rows.groupBy(group).agg(F.count("*").alias("_rows"))
     pick = F.pmod(F.xxhash64(F.col(id_col).cast("string")), F.lit(1 << 30))
-    thin = rows.withColumn("_pick", pick).join(counts, group).where(F.col("_pick") < F.lit(8.0 * limit * (1 << 30)) / F.col("_rows"))
-    ranked = thin.withColumn("nth", F.row_number().over(Window.partitionBy(group).orderBy("_pick", id_col)))
-    return ranked.where(F.col("nth") <= limit).drop("_pick", "_rows")
+    ids = rows.select(group, id_col, pick.alias("_pick"))
+    counts = ids.groupBy(group).agg(F.count("*").alias("_rows"))
+    thin = ids.join(F.broadcast(counts), group).where(F.col("_pick") < F.lit(8.0 * limit * (1 << 30)) / F.col("_rows"))
+    ranked = thin.distinct().withColumn("nth", F.row_number().over(Window.partitionBy(group).orderBy("_pick", id_col)))
+    picked = ranked.where(F.col("nth") <= limit).select(group, id_col, "nth")
+    return rows.join(F.broadcast(picked), [group, id_col])
