@@ -162,3 +162,24 @@ def map_texts(docs: DataFrame, text_col: str, make: Callable, fields: str, keep:
 
     found = rows.mapInArrow(run, StructType([*rows.schema.fields[:kept], *added.fields]))
     return found.toDF(*keep, *added.names)
+
+
+def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers in each range of ``lengths[i]`` from ``starts[i]``, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
+def spaced(texts: Texts, words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's words that ``keep`` marks, joined by one space."""
+    starts, lengths = words.starts[keep], (words.ends - words.starts)[keep] + 1
+    data = texts.data[np.minimum(spread(starts, lengths), max(0, len(texts.data) - 1))]
+    ends = np.cumsum(lengths)
+    data[ends - 1] = 0x20
+    kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    bounds = np.concatenate([[0], ends])[kept]
+    # The space after a text's last word goes.
+    last = bounds[1:][np.diff(kept) > 0] - 1
+    data = np.delete(data, last)
+    bounds = bounds - np.concatenate([[0], np.cumsum(np.diff(kept) > 0)])
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
