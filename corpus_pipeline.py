@@ -6,27 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablekeeper import runtime
-from tablekeeper.llm import language, lines
+from tablekeeper.llm import decontamination, language, lines, packing, similar
 from tablekeeper.llm.sampling import held_out
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language; ``lang`` becomes the predicted language."""
-    model = language.fit(docs.where(~held_out()))
-    found = language.identify(docs, model, keep=["doc_id", "text", "source", "n_chars"])
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).withColumnRenamed("lang_pred", "lang").select(COLUMNS)
+    """Drop documents in no language, and name the language where it is missing."""
+    found = language.identify(docs, language.fit(docs.where(~held_out())), keep=COLUMNS)
+    named = F.coalesce("lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id", "text", named, "source", "n_chars")
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that a large part of a source's documents carry."""
+    """Take out lines that a large part of a source's documents carry; ``n_chars`` follows the text."""
     return lines.drop_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the first document of each group of copies and near copies."""
+    groups = similar.link_similar(docs).where(F.col("doc_id") == F.col("component_id"))
+    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+
+
+def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents of which a benchmark's text makes up a notable part."""
+    found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(found.where(decontamination.is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenize what is left and pack it into training sequences."""
+    return packing.pack_documents(spark, docs)
+
+
 STAGES = [
     ("language_id", identify_language),
     ("line_dedup", drop_boilerplate_lines),
+    ("near_duplicates", drop_near_duplicates),
+    ("decontamination", drop_benchmark_text),
+    ("packing", pack_sequences),
 ]
 
 
