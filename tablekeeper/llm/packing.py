@@ -8,20 +8,22 @@ pieces and are packed again, for as long as that saves sequences.
 from __future__ import annotations
 
 import os
-import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tablekeeper import runtime
-from tablekeeper.llm.text import slices
+from tablekeeper.llm.text import Texts, range_hashes, slices, words_of
 
 LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -29,9 +31,7 @@ END_OF_DOCUMENT = 1
 PART_PIECES = 100_000
 EXCHANGES = 4
 #: Distinct words whose ids a worker keeps; when so many are held, it starts anew.
-KEPT_WORDS = 300_000
-#: Python splits at these characters, tokenizers do not; texts with one are tokenized in one go.
-_SEPARATORS = re.compile("[\x1c-\x1f]")
+KEPT_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -42,24 +42,38 @@ class WordTokenizer:
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
         self.encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.encode(texts, add_special_tokens=False)]
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        self.known: dict[int, bytes] = {}
+        # Where the tokenizer ignores case, a word counts as one however it is written.
+        self.lower = self._ids([ascii_uppercase]) == self._ids([ascii_lowercase])
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.encode(words, add_special_tokens=False)]
+
+    def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens of consecutive texts, and where each text's begin (one bound more than texts)."""
+        words = words_of(texts)
+        hashes, at, which = np.unique(range_hashes(texts, words.starts, words.ends, lower=self.lower), return_index=True, return_inverse=True)
+        hashes = hashes.tolist()
         if len(self.known) > KEPT_WORDS:
             self.known.clear()
-        whole = [bool(_SEPARATORS.search(t)) for t in texts]
-        words = [[] if w else t.split() for t, w in zip(texts, whole, strict=True)]
-        new = list(set().union(*words).difference(self.known))
+        new = [n for n, h in enumerate(hashes) if h not in self.known]
         for low in range(0, len(new), 5000):
-            self.known.update(zip(new[low : low + 5000], self._ids(new[low : low + 5000]), strict=True))
-        return [self._ids([t])[0] if w else b"".join(map(self.known.__getitem__, found)) for t, w, found in zip(texts, whole, words, strict=True)]
+            some = new[low : low + 5000]
+            found = self._ids([texts.data[words.starts[k] : words.ends[k]].tobytes().decode() for k in at[some]])
+            self.known.update(zip((hashes[n] for n in some), found, strict=True))
+        ids = [self.known[h] for h in hashes]
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begin, length = (np.cumsum(size) - size)[which], size[which]
+        total = np.concatenate([[0], np.cumsum(length)])
+        place = np.arange(total[-1]) - np.repeat(total[:-1] - begin, length)
+        return np.frombuffer(b"".join(ids), np.uint32)[place], total[words.first]
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """A worker's tokenizer, which keeps what it knows from one task to the next."""
+    return WordTokenizer(tokenizer_json)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -70,17 +84,22 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_
     alone. Texts shorter than a sequence are never cut.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    last = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokenizer(shared.value)
-        for batch, _ in slices(batches):
-            found = [x + last for x in tokens([t or "" for t in batch.column("text").to_pylist()])]
-            cuts = [(n, k, x[4 * length * k : 4 * length * (k + 1)]) for n, x in enumerate(found) for k in range(-(-len(x) // (4 * length)))]
-            row, piece, ids = zip(*cuts, strict=True)
-            piece = np.array(piece, np.int32)
-            columns = [batch.column("id").take(pa.array(row)), pa.array(piece), pa.array(piece.astype(np.int64) * length), pa.array([len(x) // 4 for x in ids], pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], names=["id", "piece", "start", "length", "ids"])
+        tokens = word_tokenizer(shared.value)
+        for batch, texts in slices(batches):
+            ids, bounds = tokens(texts)
+            ids = np.insert(ids, bounds[1:], END_OF_DOCUMENT).astype("<u4")
+            bounds = bounds + np.arange(len(bounds))
+            count = -(-np.diff(bounds) // length)
+            row = np.repeat(np.arange(len(texts)), count)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            cuts = np.append(bounds[row] + piece * length, bounds[-1])
+            blobs = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(ids)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(piece * length), pa.array(np.diff(cuts)), blobs],
+                names=["id", "piece", "start", "length", "ids"],
+            )
 
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
