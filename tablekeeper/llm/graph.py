@@ -29,6 +29,7 @@ def components(edges: DataFrame, folder: str) -> DataFrame:
     the result to ``folder``; the number of rounds grows with the logarithm of the longest chain.
     """
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
+    edges = runtime.materialize(edges, f"{folder}/edges")
     nth, before = 0, None
     while True:
         edges = runtime.materialize(_to_least(_to_least(edges, True), False), f"{folder}/components-{nth}")

@@ -98,11 +98,16 @@ def _odd(seed: int) -> int:
     return int(np.random.default_rng(seed).integers(1 << 62, dtype=np.int64)) * 8 + 5 & (1 << 64) - 1
 
 
-@lru_cache(maxsize=16)
-def _powers(base: int, log_size: int) -> np.ndarray:
-    powers = np.full(1 << log_size, base, dtype=np.uint64)
-    powers[0] = 1
-    return np.cumprod(powers, dtype=np.uint64)
+#: Powers of each base so far needed in this process.
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def _powers(base: int, size: int) -> np.ndarray:
+    if len(_POWERS.get(base, ())) < size:
+        powers = np.full(1 << max(10, size.bit_length()), base, dtype=np.uint64)
+        powers[0] = 1
+        _POWERS[base] = np.cumprod(powers, dtype=np.uint64)
+    return _POWERS[base]
 
 
 @lru_cache(maxsize=16)
@@ -120,7 +125,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
     """The polynomial of each range of ``values``, wherever the range stands."""
-    base, size = _odd(seed), max(10, int(len(values)).bit_length())
+    base, size = _odd(seed), len(values) + 1
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _powers(base, size)[: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers(pow(base, -1, 1 << 64), size)[starts])
