@@ -30,9 +30,10 @@ PERCENT = 90
 FREQUENT_TEXTS = 12
 FREQUENT_KEPT = 1 << 20
 HELD_SHINGLES = 2_000_000
-BUCKETS = 32
-#: Sets of a cluster that one task compares; a larger cluster is compared block by block.
-BLOCK = 4096
+#: Places of a histogram, each counting up to 255. With fewer, long texts that have little in common would pass.
+BUCKETS = 128
+#: Shingles of a cluster that make a block; a larger cluster is compared block by block, two at a time.
+BLOCK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -126,8 +127,8 @@ def _describe(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) ->
             values, bounds = shingle_sets(texts, size)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(s)))]) for s in (1, 2)]
             owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            buckets = np.bincount(owner * BUCKETS + (mix(values) >> np.uint64(59)).astype(np.int64), minlength=len(texts) * BUCKETS)
-            buckets = np.minimum(buckets, 65535).astype(np.uint16).reshape(-1, BUCKETS)
+            buckets = np.bincount(owner * BUCKETS + (mix(values) % np.uint64(BUCKETS)).astype(np.int64), minlength=len(texts) * BUCKETS)
+            buckets = np.minimum(buckets, 255).astype(np.uint8).reshape(-1, BUCKETS)
             entries = [signatures(values[a:b], shared.value, percent).view(np.int64) if b > a else np.zeros(0, np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -210,7 +211,7 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
             if len(group) < 2:
                 continue
             ids, n = group["id"].to_numpy(), group["n"].to_numpy()
-            buckets = np.frombuffer(b"".join(group["buckets"].to_pylist()), np.uint16).reshape(-1, BUCKETS).astype(np.int32)
+            buckets = np.frombuffer(b"".join(group["buckets"].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
             # Alike means that at most (100 - percent) / (100 + percent) of both sizes' sum differs.
             near = lambda x, rest: np.abs(buckets[rest] - buckets[x]).sum(axis=1) * (100 + percent) <= (n[rest] + n[x]) * (100 - percent)
             out += [(ids[a], ids[b]) for a, b in _forest(len(ids), near)]
@@ -222,13 +223,15 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
     return entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(work, "a long, b long").distinct()
 
 
-def _links(rows: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that connect all sets of a cluster that are alike enough, found by comparing them exactly."""
-    count = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    clusters = clusters.select(F.col("node").alias("id"), "component")
+    sizes = clusters.join(sets.select("id", "n"), "id").groupBy("component")
+    count = sizes.agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
     other = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     block = F.pmod(F.xxhash64("id"), F.col("blocks"))
     placed = (
-        clusters.withColumnRenamed("node", "id").join(count, "component").withColumn("block", block).withColumn("other", F.explode(other))
+        clusters.join(count, "component").withColumn("block", block).withColumn("other", F.explode(other))
         .select("id", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("task"))
     )
 
@@ -259,8 +262,8 @@ def _links(rows: DataFrame, clusters: DataFrame, size: int, percent: int) -> Dat
             sets = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.binary())], names=["id", "shingles"])
 
-    sets = rows.join(clusters.select(F.col("node").alias("id")), "id", "left_semi").mapInArrow(to_sets, "id long, shingles binary")
-    return sets.join(placed, "id").select("task", "id", "shingles").repartition("task").sortWithinPartitions("task").mapInArrow(work, "a long, b long")
+    members = rows.join(clusters, "id", "left_semi").mapInArrow(to_sets, "id long, shingles binary")
+    return members.join(placed, "id").select("task", "id", "shingles").repartition("task").sortWithinPartitions("task").mapInArrow(work, "a long, b long")
 
 
 def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
@@ -277,7 +280,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     sets = worded.groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.first("entries").alias("entries"))
     sets = runtime.materialize(sets, f"{folder}/sets")
     clusters = components(_candidates(_shared_entries(sets), percent), f"{folder}/candidates")
-    groups = components(_links(rows, clusters, size, percent), f"{folder}/links")
+    groups = components(_links(rows, sets, clusters, size, percent), f"{folder}/links")
     known = sets.select("n", "k1", "k2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     found = known.select("n", "k1", "k2", F.coalesce("component", "id").alias("component"))
     return described.select("id", "n", "k1", "k2").join(found, ["n", "k1", "k2"], "left").select(
