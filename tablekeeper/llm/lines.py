@@ -54,6 +54,8 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", mo
     boilerplate = (
         per_line.join(totals, "_site").where(F.col("pages") > most * F.col("total")).groupBy("_site").agg(F.collect_set("line").alias("_drop"))
     )
+    # Once written, its size is known, and Spark sends it to the pages where it is small instead of moving them.
+    boilerplate = runtime.materialize(boilerplate, f"{runtime.new_work_dir(pages.sparkSession, 'lines')}/boilerplate")
     joined = pages.withColumn("_site", site).join(boilerplate, "_site", "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line: ~F.array_contains(F.col("_drop"), F.trim(line)))
