@@ -39,7 +39,7 @@ def full_name(first: str | Column, last: str | Column, strict: bool = True) -> C
 
 def trimmed_length(c: str | Column) -> Column:
     """Length in characters (code points) once trailing spaces are dropped."""
-    return F.char_length(F.regexp_replace(_col(c), " +$", ""))
+    return F.char_length(F.rtrim(_col(c)))
 
 
 def uuid_format(hex32: Column) -> Column:

@@ -137,10 +137,12 @@ def delete_related(
             if action == specs.CASCADE and pk == child_pk:
                 child_rows = nxt[child].join(doomed, F.col(col) == F.col("_k"), "left_semi")
                 child_key = row_ids.get(child, nxt[child].columns[0])
-                if child_key == col:
+                if child_key == col or not _children(child, nxt):
+                    # Nothing hangs on these rows, so what they refer to is all that tells them apart: a link table's
+                    # first column would take other parents' links with it.
                     nxt[child] = nxt[child].join(doomed, F.col(col) == F.col("_k"), "left_anti")
                     removed_parts.append(
-                        child_rows.select(F.lit(child).alias("table_name"), F.col(col).cast("string").alias("row_id"))
+                        child_rows.select(F.lit(child).alias("table_name"), F.col(child_key).cast("string").alias("row_id"))
                     )
                 else:
                     pending.append((child, child_key, child_rows.select(F.col(child_key).alias("_k"))))

@@ -85,12 +85,12 @@ def run_stale_order_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 ORDER_TOTAL_SQL = """
-CREATE OR REPLACE TEMPORARY FUNCTION order_total(p_order_id BIGINT)
+CREATE OR REPLACE TEMPORARY FUNCTION order_total(order_id BIGINT)
 RETURNS DECIMAL(10,2)
-RETURN CASE WHEN p_order_id IS NULL THEN NULL ELSE (
+RETURN CASE WHEN order_total.order_id IS NULL THEN NULL ELSE (
   SELECT try_cast(coalesce(sum(i.quantity * i.price), 0) AS DECIMAL(10,2))
   FROM {items_view} i
-  WHERE i.order_id = p_order_id
+  WHERE i.order_id = order_total.order_id
 ) END
 """
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from helpers import duck, rows, table
 
+from tablekeeper.functions import text
 from tablekeeper.operators import allocation
 from tablekeeper.plans import shop
 from tablekeeper.plans.sql import reference_sql
@@ -262,3 +263,12 @@ def test_written_item_changes_equal_the_lazy_result(spark, work_dir):
     written = shop.write_item_changes(t["order_items"], t["shop_orders"], changes, f"{work_dir}/changes")
     assert rows(written["shop_orders"]) == rows(lazy["shop_orders"])
     assert rows(written["order_items"]) == rows(lazy["order_items"])
+
+
+def test_order_total_takes_its_argument_by_name(spark):
+    shop.register_order_total(spark, table(spark, "order_items", [(1, 1, 1, 2, D("10.00"))]))
+    assert spark.sql("SELECT order_total(order_id => 1), order_total(order_id => 2)").first()[:] == (D("20.00"), D("0.00"))
+
+
+def test_length_drops_only_trailing_spaces(spark):
+    assert spark.createDataFrame([("abc \n",), ("abc  ",)], "t string").select(text.trimmed_length("t")).collect() == [(5,), (3,)]

@@ -57,3 +57,19 @@ def test_stream_order_totals_matches_batch(spark, work_dir):
     batch = shop.apply_item_changes(items, orders, spark.createDataFrame(changes, schema))["shop_orders"]
     assert rows(streamed) == rows(batch)
     assert {r.order_id: r.total_amount for r in streamed.collect()} == {1: D("39.00"), 2: D("0.00"), 3: D("3.00")}
+
+
+def test_stream_order_totals_after_the_last_item_goes(spark, work_dir):
+    items = table(spark, "order_items", [(1, 1, 1, 2, D("10.00"))])
+    orders = table(spark, "shop_orders", [(1, 1, NOW, D("20.00"))])
+    schema = "seq long, op string, order_item_id long, order_id long, product_id long, quantity int, price decimal(10,2)"
+    source, out, ckpt = f"{work_dir}/src", f"{work_dir}/out", f"{work_dir}/ckpt"
+    stream_schema = spark.createDataFrame([], schema).schema
+    for change in ((1, "DELETE", 1, None, None, None, None), (2, "INSERT", 2, 1, 1, 1, D("5.00"))):
+        _feed(spark, None, source, schema, [[change]])
+        jobs.stream_order_totals(spark.readStream.schema(stream_schema).parquet(source), items, orders, out, ckpt).awaitTermination()
+    assert [r.total_amount for r in jobs.current_snapshot(spark, out, "shop_orders", orders).collect()] == [D("5.00")]
+
+
+def test_penalty_report_of_a_stream_without_batches(spark, work_dir):
+    assert jobs.current_penalty_report(spark, f"{work_dir}/nothing").count() == 0
