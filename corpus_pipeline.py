@@ -12,11 +12,19 @@ from tablekeeper.llm.sampling import held_out
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ids are not among ``dropped``.
+
+    The ids are written first. Spark then knows their size, and sends them to the documents where they are few.
+    """
+    ids = runtime.materialize(dropped.select("doc_id"), f"{runtime.new_work_dir(docs.sparkSession, 'dropped')}/ids")
+    return docs.join(ids, "doc_id", "left_anti").select(COLUMNS)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language, and name the language where it is missing."""
-    found = language.identify(docs, language.fit(docs.where(~held_out())), keep=COLUMNS)
-    named = F.coalesce("lang", "lang_pred").alias("lang")
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select("doc_id", "text", named, "source", "n_chars")
+    """Drop documents in no language."""
+    found = language.identify(docs, language.fit(docs.where(~held_out())))
+    return without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,14 +34,13 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of copies and near copies."""
-    groups = similar.link_similar(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(groups.select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    return without(docs, similar.link_similar(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a benchmark's text makes up a notable part."""
     found = decontamination.contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.where(decontamination.is_contaminated()).select("doc_id"), "doc_id", "left_anti").select(COLUMNS)
+    return without(docs, found.where(decontamination.is_contaminated()))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
