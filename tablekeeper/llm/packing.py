@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekeeper import runtime
-from tablekeeper.llm.text import Texts, range_hashes, slices, words_of
+from tablekeeper.llm.text import Texts, range_hashes, slices, spread, words_of
 
 LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -43,10 +43,14 @@ class WordTokenizer:
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
-        self.known: dict[int, bytes] = {}
+        self.forget()
         # Where the tokenizer ignores case, a word counts as one however it is written.
         self.lower = self._ids([ascii_uppercase]) == self._ids([ascii_lowercase])
 
+    def forget(self) -> None:
+        """Start anew with no known word."""
+        self.hashes, self.start, self.size, self.pool = (np.zeros(0, kind) for kind in (np.uint64, np.int64, np.int32, np.uint32))
+
     def _ids(self, words: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.encode(words, add_special_tokens=False)]
 
@@ -54,20 +58,21 @@ class WordTokenizer:
         """All tokens of consecutive texts, and where each text's begin (one bound more than texts)."""
         words = words_of(texts)
         hashes, at, which = np.unique(range_hashes(texts, words.starts, words.ends, lower=self.lower), return_index=True, return_inverse=True)
-        hashes = hashes.tolist()
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        new = [n for n, h in enumerate(hashes) if h not in self.known]
+        if len(self.hashes) > KEPT_WORDS:
+            self.forget()
+        new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        found = []
         for low in range(0, len(new), 5000):
-            some = new[low : low + 5000]
-            found = self._ids([texts.data[words.starts[k] : words.ends[k]].tobytes().decode() for k in at[some]])
-            self.known.update(zip((hashes[n] for n in some), found, strict=True))
-        ids = [self.known[h] for h in hashes]
-        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        begin, length = (np.cumsum(size) - size)[which], size[which]
-        total = np.concatenate([[0], np.cumsum(length)])
-        place = np.arange(total[-1]) - np.repeat(total[:-1] - begin, length)
-        return np.frombuffer(b"".join(ids), np.uint32)[place], total[words.first]
+            found += self._ids([texts.data[words.starts[k] : words.ends[k]].tobytes().decode() for k in at[new[low : low + 5000]]])
+        size = np.fromiter(map(len, found), np.int32, len(found)) // 4
+        place = np.searchsorted(self.hashes, hashes[new])
+        self.start = np.insert(self.start, place, len(self.pool) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
+        self.hashes = np.insert(self.hashes, place, hashes[new])
+        self.pool = np.concatenate([self.pool, np.frombuffer(b"".join(found), np.uint32)])
+        known = np.searchsorted(self.hashes, hashes)[which]
+        length = self.size[known].astype(np.int64)
+        return self.pool[spread(self.start[known], length)], np.concatenate([[0], np.cumsum(length)])[words.first]
 
 
 @lru_cache(maxsize=1)
