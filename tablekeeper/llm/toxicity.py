@@ -17,19 +17,21 @@ from tablekeeper.llm.sampling import held_out, per_group
 from tablekeeper.llm.text import LOWER, Texts, map_texts, slices
 
 #: Lengths of the n-grams in bytes, and the number of places they are hashed to (a power of two).
-ORDERS = (4, 5)
+ORDERS = (3, 5, 7)
 PLACES_LOG2 = 20
 #: Labelled texts of each label that the classifier is fitted on.
 SAMPLE_TEXTS = 1500
+#: Standard errors by which an n-gram's log-count ratio must differ from 0. With a million places, fewer let chance in.
+CERTAIN = 3.5
 #: Letters keep their byte; digits, punctuation and white space all read as one space.
 READ_AS = np.array([LOWER[b] if b >= 128 or 97 <= LOWER[b] <= 122 else 32 for b in range(256)], dtype=np.uint8)
 
 
 class Features:
-    """Distinct n-gram places of each text."""
+    """Distinct n-gram places of each text, or those of them that ``known`` marks."""
 
-    def __init__(self):
-        self.seen = np.zeros(1 << PLACES_LOG2, np.int32)
+    def __init__(self, known: np.ndarray | None = None):
+        self.seen, self.known = np.zeros(1 << PLACES_LOG2, np.int32), known
 
     def __call__(self, texts: Texts) -> Iterator[np.ndarray]:
         data = READ_AS[texts.data].astype(np.uint64)
@@ -41,12 +43,14 @@ class Features:
             places.append(((packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - PLACES_LOG2)).astype(np.int32))
         for low, high in zip(texts.bounds[:-1], texts.bounds[1:], strict=True):
             found = np.concatenate([p[low : max(low, high - order + 1)] for p, order in zip(places, ORDERS, strict=True)])
+            if self.known is not None:
+                found = found[self.known[found]]
             nth = np.arange(len(found), dtype=np.int32)
             self.seen[found] = nth
             yield found[self.seen[found] == nth]
 
 
-def train(rows: list[np.ndarray], labels: np.ndarray, steps: int = 30, penalty: float = 1e-3) -> np.ndarray:
+def train(rows: list[np.ndarray], labels: np.ndarray, steps: int = 40, penalty: float = 1e-3) -> np.ndarray:
     """Fit on texts of both labels, which weigh the same.
 
     Returns three values a place: the log-count ratio times its weight, the ratio's square, and (once) the intercept.
@@ -59,8 +63,8 @@ def train(rows: list[np.ndarray], labels: np.ndarray, steps: int = 30, penalty:
     toxic = labels[owner] == 1
     with_place = [np.bincount(index[side], minlength=size) for side in (toxic, ~toxic)]
     ratio = np.log((with_place[0] + 0.5) / (labels == 1).sum()) - np.log((with_place[1] + 0.5) / (labels == 0).sum())
-    # An n-gram met in a few texts of the sample says nothing that holds for others.
-    ratio[with_place[0] + with_place[1] < min(5, 2 + len(rows) // 100)] = 0
+    # Other n-grams differ by chance, and there are so many that together they would outweigh those that tell.
+    ratio[np.abs(ratio) < CERTAIN * np.sqrt(1 / (with_place[0] + 0.5) + 1 / (with_place[1] + 0.5))] = 0
     known = ratio[index] != 0
     index, owner = index[known], owner[known]
     value = ratio[index]
@@ -72,7 +76,7 @@ def train(rows: list[np.ndarray], labels: np.ndarray, steps: int = 30, penalty:
         error = share * (1 / (1 + np.exp(-score)) - labels)
         slope = np.append(np.bincount(index, value * error[owner], size) + penalty / size * w, error.sum())
         speed, square = 0.9 * speed + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        move = 0.5 * speed / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+        move = 0.1 * speed / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
         w, bias = w - move[:-1], bias - move[-1]
     return np.array([ratio * w, ratio**2, np.full(size, bias)], np.float32)
 
@@ -102,7 +106,8 @@ def score(docs: DataFrame, model: np.ndarray, text_col: str = "text", keep: list
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
-        features, (weight, square, bias) = Features(), shared.value
+        weight, square, bias = shared.value
+        features = Features(square > 0)
 
         def predict(_: pa.RecordBatch, texts: Texts) -> list:
             sums = np.array([(weight[x].sum(), square[x].sum()) for x in features(texts)], dtype=float)
