@@ -34,6 +34,8 @@ HELD_SHINGLES = 2_000_000
 BUCKETS = 128
 #: Shingles of a cluster that make a block; a larger cluster is compared block by block, two at a time.
 BLOCK_SHINGLES = 1_000_000
+#: Index entries that a batch hands on; each carries its text's histogram.
+BATCH_ENTRIES = 50_000
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -156,9 +158,12 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
             entries = batch.column("entries").to_pylist()
             owner = np.repeat(np.arange(len(entries)), [len(e) // 8 for e in entries])
             found = np.frombuffer(b"".join(entries), np.int64)
-            keep = sketch.maybe_repeated(shared.value, found)
-            row = pa.array(owner[keep])
-            yield pa.RecordBatch.from_arrays([pa.array(found[keep]), *(batch.column(c).take(row) for c in ("id", "n", "buckets"))], names=["entry", "id", "n", "buckets"])
+            kept = np.flatnonzero(sketch.maybe_repeated(shared.value, found))
+            for low in range(0, len(kept), BATCH_ENTRIES):
+                part = kept[low : low + BATCH_ENTRIES]
+                row = pa.array(owner[part])
+                yield pa.RecordBatch.from_arrays([pa.array(found[part]), *(batch.column(c).take(row) for c in ("id", "n", "buckets"))], names=["entry", "id", "n", "buckets"])
+        pa.default_memory_pool().release_unused()
 
     return sets.select("id", "n", "buckets", "entries").mapInArrow(keep, "entry long, id long, n long, buckets binary")
 
@@ -192,6 +197,7 @@ def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
             held.append(batch.slice(a, b - a))
     if held:
         yield pa.Table.from_batches(held)
+    pa.default_memory_pool().release_unused()
 
 
 _EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])

@@ -69,7 +69,10 @@ def texts_of(column: pa.Array) -> Texts:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut batches so that each piece holds about ``limit`` bytes of text, or one longer text."""
+    """Cut batches so that each piece holds about ``limit`` bytes of text, or one longer text.
+
+    After the last one, the worker returns the memory of past batches, which it would hold until its next task.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -80,6 +83,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int =
             part = batch.slice(low, high - low)
             yield part, texts_of(part.column(column))
             low = high
+    pa.default_memory_pool().release_unused()
 
 
 def words_of(texts: Texts, inside: np.ndarray = NOT_SPACE) -> Words:
