@@ -11,7 +11,7 @@ import os
 from array import array
 from collections import deque
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekeeper import runtime
-from tablekeeper.llm.text import Texts, range_hashes, slices, spread, words_of
+from tablekeeper.llm.text import Texts, kept, range_hashes, slices, spread, words_of
 
 LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -75,12 +75,6 @@ class WordTokenizer:
         return self.pool[spread(self.start[known], length)], np.concatenate([[0], np.cumsum(length)])[words.first]
 
 
-@lru_cache(maxsize=1)
-def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
-    """A worker's tokenizer, which keeps what it knows from one task to the next."""
-    return WordTokenizer(tokenizer_json)
-
-
 def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
     """Tokenize each document and cut it into pieces of at most ``length`` tokens.
 
@@ -91,8 +85,8 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokenizer(shared.value)
-        for batch, texts in slices(batches):
+        tokens = kept(shared.value, WordTokenizer)
+        for batch, texts in slices(batches, use_kept=True):
             ids, bounds = tokens(texts)
             ids = np.insert(ids, bounds[1:], END_OF_DOCUMENT).astype("<u4")
             bounds = bounds + np.arange(len(bounds))

@@ -68,11 +68,26 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+#: A large helper that a worker keeps from one task to the next, by what it was made from.
+_KEPT: dict = {}
+
+
+def kept(source: str, make: Callable):
+    """``make(source)``, made once for consecutive tasks of a worker and forgotten when it turns to other texts."""
+    if source not in _KEPT:
+        _KEPT.clear()
+        _KEPT[source] = make(source)
+    return _KEPT[source]
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES, use_kept: bool = False) -> Iterator[tuple[pa.RecordBatch, Texts]]:
     """Cut batches so that each piece holds about ``limit`` bytes of text, or one longer text.
 
     After the last one, the worker returns the memory of past batches, which it would hold until its next task.
+    What an earlier task kept goes first, unless ``use_kept``.
     """
+    if not use_kept:
+        _KEPT.clear()
     for batch in batches:
         if not batch.num_rows:
             continue
