@@ -150,6 +150,38 @@ def guarded_book_delete(books: DataFrame, loans: DataFrame, book_ids: DataFrame)
     return outcomes, nxt
 
 
+def delete_books(
+    books: DataFrame, loans: DataFrame, links: DataFrame, book_ids: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Delete books without loans and, by cascade, their author links; a book with any loan keeps its links.
+
+    Returns (removed rows (table_name, book_id, author_id), outcomes, next books, next links). Repeated links are
+    reported once.
+    """
+    outcomes, next_books = guarded_book_delete(books, loans, book_ids)
+    deleted = outcomes.where(F.col("outcome") == "deleted")
+    gone = books.select(F.col("id").alias("book_id")).join(deleted, "book_id", "left_semi").distinct()
+    removed = gone.select(
+        F.lit("circ_books").alias("table_name"), "book_id", F.lit(None).cast("string").alias("author_id")
+    ).unionByName(
+        links.join(gone, "book_id", "left_semi").distinct().select(
+            F.lit("book_authors").alias("table_name"), "book_id", "author_id"
+        )
+    )
+    return removed, outcomes, next_books, links.join(gone, "book_id", "left_anti")
+
+
+def run_delete_unlent_books(spark: SparkSession, root: str) -> DataFrame:
+    """Ask to delete every book, and write the next books and links and the refused books with their reason."""
+    books, loans, links = (S.load(spark, root, t) for t in ("circ_books", "loans", "book_authors"))
+    removed, outcomes, next_books, next_links = delete_books(books, loans, links, books.select(F.col("id").alias("book_id")))
+    out = runtime.new_work_dir(spark, "delete_books")
+    runtime.write_table(outcomes.where(F.col("outcome") != "deleted"), f"{out}/refused")
+    runtime.write_table(next_books, f"{out}/circ_books")
+    runtime.write_table(next_links, f"{out}/book_authors")
+    return runtime.materialize(removed, f"{out}/removed")
+
+
 def delete_readers(circulation: dict[str, DataFrame], reader_ids: DataFrame) -> tuple[dict[str, DataFrame], DataFrame]:
     """Delete readers with cascade to their loans (open ones too) and library cards, where that table exists.
 

@@ -146,6 +146,22 @@ def run_order_audit_log(spark: SparkSession, root: str, as_of: dt.datetime | Non
     return spark.read.parquet(f"{out}/order_log")
 
 
+def missing_log_entries(orders: DataFrame, log: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """'create' entries for the orders that ``log`` has none for, numbered on from its largest log id."""
+    logged = log.where(F.col("action") == "create").select("order_id")
+    return audit_orders(orders.join(logged, "order_id", "left_anti"), as_of, keys.max_key(log, "log_id"))
+
+
+def run_complete_order_log(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Write the order log with the entries it missed, and return those."""
+    log = S.load(spark, root, "order_log")
+    found = missing_log_entries(S.load(spark, root, "shop_orders"), log, as_of or dt.datetime(2027, 1, 1))
+    out = runtime.new_work_dir(spark, "complete_order_log")
+    added = runtime.materialize(found, f"{out}/added")
+    runtime.write_table(log.unionByName(added), f"{out}/order_log")
+    return added
+
+
 def create_orders(
     orders: DataFrame,
     customers: DataFrame,
@@ -413,6 +429,29 @@ def delete_customers(shop: dict[str, DataFrame], customer_ids: DataFrame) -> dic
     return {"outcomes": outcomes, "shop_customers": nxt["shop_customers"], "removed": removed}
 
 
+def delete_products(products: DataFrame, items: DataFrame, product_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delete products; those that any item names are refused ('has_items'), since items restrict deletes.
+
+    Returns (outcomes (product_id, outcome), next products).
+    """
+    requested = product_ids.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    # One row per named product, so a product that very many items name is one row before it moves.
+    named = items.groupBy("product_id").agg(F.lit("has_items").alias("_refused"))
+    outcomes = requested.join(named, "product_id", "left").select(
+        "product_id", F.coalesce("_refused", F.lit("deleted")).alias("outcome")
+    )
+    return outcomes, products.join(outcomes.where(F.col("outcome") == "deleted"), "product_id", "left_anti")
+
+
+def run_delete_unsold_products(spark: SparkSession, root: str) -> DataFrame:
+    """Ask to delete every product after a sale day; what the day's items name stays."""
+    products = S.load(spark, root, "shop_products")
+    outcomes, nxt = delete_products(products, S.load(spark, root, "rush_order_items"), products)
+    out = runtime.new_work_dir(spark, "delete_products")
+    runtime.write_table(nxt, f"{out}/shop_products")
+    return runtime.materialize(outcomes, f"{out}/outcomes")
+
+
 def validate_shop_tables(shop: dict[str, DataFrame]) -> DataFrame:
     """(table_name, row_key, rule) for every declared rule a row of the four shop tables breaks."""
     parts = [C.violations(shop, rules) for rules in specs.shop_rules()]

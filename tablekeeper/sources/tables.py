@@ -116,6 +116,10 @@ SHOP = ("shop_customers", "shop_products", "shop_orders", "order_items")
 CIRCULATION = ("circ_readers", "circ_books", "loans")
 
 
+#: A sale day's items are laid out like all order items.
+SCHEMAS["rush_order_items"] = SCHEMAS["order_items"]
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

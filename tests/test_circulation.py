@@ -152,3 +152,15 @@ def test_deleting_an_author_keeps_links_of_co_authors(spark):
     left, removed, _ = mutations.delete_related({"circ_authors": authors, "book_authors": links}, "circ_authors", "id", keys)
     assert rows(left["book_authors"]) == [("b1", "a2")]
     assert removed.count() == 3
+
+
+def test_deleting_books_takes_their_links_only(spark):
+    t = circulation_tables(spark)
+    links = table(spark, "book_authors", [
+        ("b1", "a1"), ("b3", "a1"), ("b3", "a1"), ("b3", None), ("b8", "a1")])  # b8 is no book
+    removed, outcomes, books, kept = circ.delete_books(
+        t["circ_books"], t["loans"], links, t["circ_books"].selectExpr("id AS book_id"))
+    assert rows(removed) == rows([("circ_books", "b3", None), ("book_authors", "b3", "a1"), ("book_authors", "b3", None)])
+    assert rows(outcomes) == [("b1", "active_loan"), ("b2", "loan_history"), ("b3", "deleted")]
+    assert [r[0] for r in rows(books)] == ["b1", "b2"]
+    assert rows(kept) == [("b1", "a1"), ("b8", "a1")]

@@ -272,3 +272,19 @@ def test_order_total_takes_its_argument_by_name(spark):
 
 def test_length_drops_only_trailing_spaces(spark):
     assert spark.createDataFrame([("abc \n",), ("abc  ",)], "t string").select(text.trimmed_length("t")).collect() == [(5,), (3,)]
+
+
+def test_products_named_by_items_stay(spark):
+    t = shop_tables(spark)
+    outcomes, products = shop.delete_products(t["shop_products"], t["order_items"], t["shop_products"])
+    assert rows(outcomes) == [(1, "has_items"), (2, "has_items"), (3, "has_items"), (4, "deleted"), (5, "deleted")]
+    assert [r[0] for r in rows(products)] == [1, 2, 3]
+
+
+def test_missing_log_entries_continue_the_log(spark):
+    orders = shop_tables(spark)["shop_orders"]
+    log = table(spark, "order_log", [(4, 2, 2, "create", NOW), (9, 1, 1, "CREATE", None), (7, None, None, "create", NOW)])
+    added = shop.missing_log_entries(orders, log, NOW)
+    assert rows(added) == [(10, 1, 1, "create", NOW), (11, 3, 3, "create", NOW)]
+    assert shop.missing_log_entries(orders, log.unionByName(added), NOW).count() == 0
+    assert [r[0] for r in rows(shop.missing_log_entries(orders, log.limit(0), NOW))] == [1, 2, 3]
