@@ -122,6 +122,8 @@ def score(docs: DataFrame, model: np.ndarray, text_col: str = "text", keep: list
 def run_score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Score every document with a classifier fitted on labelled documents that are not held out."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
-    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out() & F.col("toxic").isNotNull())
-    model = fit(docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out() & F.col("toxic").isin(0, 1))
+    # The sample is picked among the labels, so that only its texts meet them.
+    sample = per_group(labels.select("doc_id", "toxic"), "toxic", "doc_id", SAMPLE_TEXTS).drop("nth")
+    model = fit(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
     return score(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
