@@ -22,9 +22,9 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language."""
+    """Drop documents in no language: those without a letter, and those that read as random letters."""
     found = language.identify(docs, language.fit(docs.where(~held_out())))
-    return without(docs, found.where(F.col("lang_pred") == language.UNDETERMINED))
+    return without(docs, found.where(~F.col("readable")))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

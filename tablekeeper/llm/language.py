@@ -22,6 +22,12 @@ SAMPLE_TEXTS = 60
 #: Texts are parsed in blocks of this many bytes; a phrase ends with its block.
 BLOCK = 256
 UNDETERMINED = "und"
+#: A text reads as random letters if its best language needs more than this part of the phrases that those need. Of
+#: held-out texts of four languages, none came above 0.6; random letters are at 0.92 and more from 256 bytes on.
+RANDOM_FROM = 0.93
+#: Shorter texts, and those with more than this part of their bytes in no sample (another script), can't be told.
+LEAST_TOLD = 40
+UNSEEN = 0.1
 #: Letters keep their byte; every other ASCII character reads as a space.
 READ_AS = np.array([LOWER[b] if b >= 128 or 97 <= LOWER[b] <= 122 else 32 for b in range(256)], dtype=np.uint8)
 
@@ -90,6 +96,28 @@ class CrossParser:
             table = np.tile(~root, (int(e[:, [0, 2]].max()) + 1, 1))
             table[e[:, 0], column[e[:, 1]]] = e[:, 2] * width
             self.tables.append(table.ravel())
+        self.at_random = self._at_random()
+
+    def _at_random(self) -> np.ndarray:
+        """Mean phrases of random words, by language and by bytes up to a block."""
+        letters = np.random.default_rng(0).choice(np.frombuffer(b"abcdefghijklmnopqrstuvwxyz     ", np.uint8), (BLOCK, 512))
+        out = np.zeros((len(self.tables), BLOCK + 1))
+        for k, table in enumerate(self.tables):
+            state, count = np.zeros(letters.shape[1], np.int32), np.ones(letters.shape[1], np.int32)
+            for j, code in enumerate(self.column[letters], 1):
+                found = table[state + code]
+                new = found >> 31
+                count -= new
+                state = found ^ new
+                out[k, j] = count.mean()
+        return out
+
+    def reads_as_random(self, texts: Texts, cost: np.ndarray) -> np.ndarray:
+        """Whether even the best language explains a text no better than random letters; ``cost`` is from ``phrases``."""
+        sizes, best = np.diff(texts.bounds), cost.argmin(axis=1)
+        random = (sizes // BLOCK * self.at_random[best, BLOCK] + self.at_random[best, sizes % BLOCK]) * self.weight[best]
+        unseen = np.diff(np.concatenate([[0], np.cumsum(self.column[texts.data] == 0)])[texts.bounds])
+        return (cost.min(axis=1) * sizes > RANDOM_FROM * random) & (sizes >= LEAST_TOLD) & (unseen <= UNSEEN * sizes)
 
     def phrases(self, texts: Texts) -> np.ndarray:
         """Normalised phrases per text and language."""
@@ -117,10 +145,11 @@ class CrossParser:
 
 
 def identify(docs: DataFrame, model: dict, text_col: str = "text", keep: list[str] = ["doc_id"]) -> DataFrame:
-    """Predict the language of each text: the columns ``keep``, then ``lang_pred`` and ``score``.
+    """Predict the language of each text: the columns ``keep``, then ``lang_pred``, ``score`` and ``readable``.
 
     A null text and a text without a letter get ``und`` and 0. The score is the share of phrases that the best
-    language saves against the second: 0 is a tie, which the first name in order wins.
+    language saves against the second: 0 is a tie, which the first name in order wins. A text is readable if it has a
+    letter and does not read as random letters; without any language learned, a letter is enough.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,17 +160,17 @@ def identify(docs: DataFrame, model: dict, text_col: str = "text", keep: list[st
         def predict(batch: pa.RecordBatch, texts: Texts) -> list:
             letters = batch.column("letters").to_numpy(zero_copy_only=False)
             if not parser.langs:
-                return [pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts))]
+                return [pa.array([UNDETERMINED] * len(texts)), np.zeros(len(texts)), letters]
             cost = parser.phrases(texts)
             low = np.sort(cost, axis=1)
             score = 1 - low[:, 0] / np.maximum(low[:, 1], 1e-9) if len(parser.langs) > 1 else np.ones(len(texts))
             best = np.where(letters, cost.argmin(axis=1), len(parser.langs))
-            return [pa.array(names[best], pa.string()), np.where(letters, score, 0.0).clip(0, 1)]
+            return [pa.array(names[best], pa.string()), np.where(letters, score, 0.0).clip(0, 1), letters & ~parser.reads_as_random(texts, cost)]
 
         return predict
 
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    return map_texts(docs, text_col, make, "lang_pred string, score double", keep, letters=letters)
+    return map_texts(docs, text_col, make, "lang_pred string, score double, readable boolean", keep, letters=letters)
 
 
 def run_identify_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablekeeper.llm import chat, decontamination, language, lines, packing, passages, quality, sampling, similar, toxicity, wordpieces
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -201,3 +202,16 @@ def test_models_hold_on_texts_they_never_saw(spark, data_dir, empty):
     toxic, clean = ([r.score for r in scored if r.toxic == k] for k in (1, 0))
     assert np.mean([t > c for t in toxic for c in clean]) > 0.95
     assert toxicity.score(docs.limit(3), toxicity.fit(empty.withColumn("toxic", F.lit(1)))).where("score between 0 and 1").count() == 3
+
+
+def test_pipeline_drops_random_letters_and_keeps_unlabelled_text(spark, data_dir):
+    rng = random.Random(6)
+    # Made up for the test: random letters in words.
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(200)) for _ in range(20)]
+    known = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select(corpus_pipeline.COLUMNS)
+    odd = spark.createDataFrame([(-1 - n, t, None, "s", len(t)) for n, t in enumerate([*noise, "12 ?!", "Все люди рождаются свободными и равными"])], known.schema)
+    left = {r.doc_id for r in corpus_pipeline.identify_language(spark, known.unionByName(odd), "").select("doc_id").collect()}
+    assert {n for n in left if n < 0} == {-22}
+    assert left >= {r.doc_id for r in known.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+    unlabelled = corpus_pipeline.identify_language(spark, odd, "")
+    assert {r.doc_id for r in unlabelled.select("doc_id").collect()} == {*range(-20, 0), -22}
