@@ -33,8 +33,8 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of copies and near copies."""
-    return without(docs, similar.link_similar(docs).where(F.col("doc_id") != F.col("component_id")))
+    """Keep the first document of each group of copies and near copies: four fifths of their runs of five words are common."""
+    return without(docs, similar.link_similar(docs, percent=80, size=5).where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -215,3 +215,10 @@ def test_pipeline_drops_random_letters_and_keeps_unlabelled_text(spark, data_dir
     assert left >= {r.doc_id for r in known.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
     unlabelled = corpus_pipeline.identify_language(spark, odd, "")
     assert {r.doc_id for r in unlabelled.select("doc_id").collect()} == {*range(-20, 0), -22}
+
+
+def test_pipeline_compares_runs_of_five_words(spark):
+    words = [f"w{n}" for n in range(100)]
+    texts = [words, [*words[:30], "new", *words[31:60], "new", *words[61:]], [*words[:20], "a", *words[21:40], "b", *words[41:60], "c", *words[61:]]]
+    docs = spark.createDataFrame([(n, " ".join(t), "xx", "s", 0) for n, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
