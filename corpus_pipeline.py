@@ -28,8 +28,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out lines that a large part of a source's documents carry; ``n_chars`` follows the text."""
-    return lines.drop_boilerplate(docs, "source").withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
+    """Take out lines that a large part of a source's documents carry; ``n_chars`` follows the text.
+
+    Documents that consist mostly of such lines stay whole: near copies must still look alike in the next stage.
+    """
+    return lines.drop_boilerplate(docs, "source", most_of_text=0.5).withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

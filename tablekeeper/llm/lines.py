@@ -15,6 +15,8 @@ from tablekeeper import runtime
 #: A line is boilerplate on more than this part of a site's pages, and on no fewer pages than the second figure.
 MOST_OF_SITE = 0.1
 LEAST_PAGES = 10
+#: A page of which boilerplate lines make up more than this part of the characters stays whole.
+MOST_OF_TEXT = 0.9
 
 
 def host_of(url: Column) -> Column:
@@ -33,12 +35,13 @@ def html_lines(html: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \t\r\f\x0B]*\n\s*", "\n"))
 
 
-def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", most: float = MOST_OF_SITE, least_pages: int = LEAST_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", most: float = MOST_OF_SITE, least_pages: int = LEAST_PAGES, most_of_text: float = MOST_OF_TEXT) -> DataFrame:
     """Take boilerplate lines out of ``text_col``; every other column, and every row, stays.
 
     Adds ``n_lines`` and ``n_dropped``. Lines compare without surrounding spaces; blank lines are kept and never
-    counted. Rows without a site form one site. A null text stays null, with no lines. A page on which every line is
-    boilerplate is one of many copies, not content in a frame; it stays whole, for de-duplication to judge.
+    counted. Rows without a site form one site. A null text stays null, with no lines. A page of which boilerplate makes
+    up more than ``most_of_text`` is one of many copies or near copies, not content in a frame; it stays whole, for
+    de-duplication to judge.
     """
     line_keys = lambda text: F.transform(F.split(text, "\n"), F.trim)
     site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
@@ -59,7 +62,8 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", mo
     joined = pages.withColumn("_site", site).join(boilerplate, "_site", "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda line: ~F.array_contains(F.col("_drop"), F.trim(line)))
-    keep = F.when(F.col("_drop").isNotNull() & F.exists(left, lambda line: F.trim(line) != ""), left).otherwise(lines)
+    chars = lambda some: F.aggregate(some, F.lit(0).cast("long"), lambda n, line: n + F.length(F.trim(line)))
+    keep = F.when(F.col("_drop").isNotNull() & (chars(left) > 0) & (chars(left) >= (1 - most_of_text) * chars(lines)), left).otherwise(lines)
     return (
         joined.withColumn("_left", keep)
         .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))

@@ -222,3 +222,14 @@ def test_pipeline_compares_runs_of_five_words(spark):
     texts = [words, [*words[:30], "new", *words[31:60], "new", *words[61:]], [*words[:20], "a", *words[21:40], "b", *words[41:60], "c", *words[61:]]]
     docs = spark.createDataFrame([(n, " ".join(t), "xx", "s", 0) for n, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == {0, 2}
+
+
+def test_pipeline_finds_near_copies_that_fill_a_third_of_a_source(spark):
+    rng = random.Random(7)
+    line = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(12))
+    copied = [line() for _ in range(30)]
+    texts = [[*copied[:n], line(), *copied[n + 1 :]] for n in range(15)] + [["Shared licence", *(line() for _ in range(5))] for _ in range(30)]
+    docs = spark.createDataFrame([(n, "\n".join(t), "xx", "s", 0) for n, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, "")
+    assert {r.doc_id: r.text for r in cleaned.collect()} == {n: "\n".join(t if n < 15 else t[1:]) for n, t in enumerate(texts)}
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()} == {0, *range(15, 45)}
