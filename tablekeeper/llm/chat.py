@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
-#: Earlier turns that a turn's rendering may depend on; longer conversations are rendered in windows.
-LOOK_BACK = 16
 #: Characters of formatted text that a task gathers before it passes them on.
 BATCH_CHARS = 1 << 21
 #: A character from the private use area that stands in for a text while its place is sought.
@@ -64,9 +62,12 @@ def _common(a: str, b: str) -> int:
 
 
 class Renderer:
-    """Feeds one conversation's turns to a template and reports what each adds."""
+    """Feeds one conversation's turns to a template and reports what each adds.
 
-    def __init__(self, template: Template, look_back: int = LOOK_BACK):
+    The template sees all turns so far, or only the new one and ``look_back`` before it.
+    """
+
+    def __init__(self, template: Template, look_back: int | None = None):
         self.template, self.look_back = template, look_back
         self.turns: deque[Turn] = deque()
         self.before = template([])
@@ -76,7 +77,7 @@ class Renderer:
 
         Both places are -1 when the template does not show the text in one piece, if at all.
         """
-        if len(self.turns) > self.look_back:
+        if self.look_back is not None and len(self.turns) > self.look_back:
             self.turns.popleft()
             self.before = self.template([*self.turns])
         earlier = [*self.turns]
@@ -98,15 +99,18 @@ def in_order(rows: DataFrame, conv_col: str, *order: str) -> DataFrame:
 
 
 def format_conversations(
-    turns: DataFrame, template: Template = marked_turns, conv_col: str = "conv_id", turn_col: str = "turn", learn: tuple[str, ...] = ("assistant",), look_back: int = LOOK_BACK
+    turns: DataFrame, template: Template = marked_turns, conv_col: str = "conv_id", turn_col: str = "turn", learn: tuple[str, ...] = ("assistant",), look_back: int | None = None
 ) -> DataFrame:
     """Format every turn of every conversation; one row per turn.
 
     Columns: ``conv_col``; ``nth`` from 0; ``role``; ``formatted``, which joined in order is the conversation;
     ``loss_start`` and ``loss_end``, the characters of it that a model learns to write (null for roles not in
     ``learn``); ``rewrites``, true where the template changed what it had written for earlier turns. Turns are taken
-    by ``turn_col``, nulls first, ties by role and text. A null role or text is empty. Tasks hold ``look_back``
-    turns at a time, however long a conversation is.
+    by ``turn_col``, nulls first, ties by role and text. A null role or text is empty.
+
+    Each turn is rendered with all turns before it, which costs the square of a conversation's length. A template that
+    writes a turn the same way whatever stands more than ``look_back`` turns before it can be given that number; tasks
+    then hold so many turns at a time. For ``marked_turns`` it is 0.
     """
     kind = turns.schema[conv_col].dataType.simpleString()
     rows = turns.select(F.col(conv_col).alias("conv"), F.col(turn_col).alias("turn"), *(F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")))

@@ -233,3 +233,15 @@ def test_pipeline_finds_near_copies_that_fill_a_third_of_a_source(spark):
     cleaned = corpus_pipeline.drop_boilerplate_lines(spark, docs, "")
     assert {r.doc_id: r.text for r in cleaned.collect()} == {n: "\n".join(t if n < 15 else t[1:]) for n, t in enumerate(texts)}
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()} == {0, *range(15, 45)}
+
+
+def test_chat_templates_see_all_turns(spark):
+    def numbered(turns):
+        system = turns[0][1] if turns else ""
+        return "".join(f"{n} {system} {role}: {text}\n" for n, (role, text) in enumerate(turns))
+
+    said = [("system", "be kind"), *(("assistant" if n % 2 else "user", f"turn {n}") for n in range(30))]
+    turns = spark.createDataFrame([(1, n, *t) for n, t in enumerate(said)], "conv_id long, turn long, role string, text string")
+    assert "".join(r.formatted for r in chat.format_conversations(turns, numbered).orderBy("nth").collect()) == numbered(said)
+    local, whole = (chat.format_conversations(turns, look_back=k).orderBy("nth").collect() for k in (0, None))
+    assert local == whole
