@@ -14,7 +14,7 @@ from tablekeeper import runtime
 
 #: A line is boilerplate on more than this part of a site's pages, and on no fewer pages than the second figure.
 MOST_OF_SITE = 0.1
-LEAST_PAGES = 10
+LEAST_PAGES = 3
 #: A page of which boilerplate lines make up more than this part of the characters stays whole.
 MOST_OF_TEXT = 0.9
 

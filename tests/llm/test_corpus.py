@@ -235,6 +235,12 @@ def test_pipeline_finds_near_copies_that_fill_a_third_of_a_source(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, cleaned, "").collect()} == {0, *range(15, 45)}
 
 
+def test_small_sites_lose_boilerplate_too(spark):
+    rows = [(n, "small", f"story {n}\n© small" if n else "story 0") for n in range(4)]
+    got = lines.drop_boilerplate(spark.createDataFrame(rows, "page long, site string, text string"), "site").collect()
+    assert {r.page: r.text for r in got} == {n: f"story {n}" for n in range(4)}
+
+
 def test_chat_templates_see_all_turns(spark):
     def numbered(turns):
         system = turns[0][1] if turns else ""
