@@ -17,7 +17,8 @@ from tablekeeper.llm.text import Texts, byte_set, map_texts, range_hashes, whole
 #: Bytes of a chunk; the rest at the end joins the last chunk.
 CHUNK = 4096
 #: From this many bytes on, the least and the most of raw bytes over compressed bytes that prose has.
-BANDS = ((0, 0.0, 2.5), (256, 1.15, 3.0), (1024, 1.3, 4.5), (4096, 1.45, 6.0), (16384, 1.5, 8.0))
+#: Random base64 in lines stays below the least at any length: 1.19 up to 512 bytes, 1.26 up to 1,024, then 1.33.
+BANDS = ((0, 0.0, 2.5), (256, 1.25, 3.0), (512, 1.3, 3.0), (1024, 1.45, 4.5), (4096, 1.45, 6.0), (16384, 1.5, 8.0))
 #: Part of a text's chunks that must lie within the band for their length.
 LEAST_SOUND_CHUNKS = 0.5
 SYMBOL = byte_set(lambda b: chr(b) in "#*$%&|<>")

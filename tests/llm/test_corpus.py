@@ -1,5 +1,6 @@
 """Corpus operations against plain versions of themselves, on rows made up for the tests."""
 
+import base64
 import os
 import random
 import re
@@ -241,6 +242,13 @@ def test_small_sites_lose_boilerplate_too(spark):
     assert {r.page: r.text for r in got} == {n: f"story {n}" for n in range(4)}
 
 
+def test_quality_bands_reject_encoded_text_of_any_length():
+    compress = __import__("zstandard").ZstdCompressor(level=3, write_content_size=False).compress
+    # Made up for the test: random bytes in base64.
+    encoded = base64.encodebytes(random.Random(8).randbytes(30_000))
+    assert not [n for n in range(256, 20_000, 61) if quality.compression(memoryview(encoded[:n]), compress)[1]]
+
+
 def test_chat_templates_see_all_turns(spark):
     def numbered(turns):
         system = turns[0][1] if turns else ""
