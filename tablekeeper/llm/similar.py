@@ -34,6 +34,8 @@ HELD_SHINGLES = 2_000_000
 BUCKETS = 128
 #: Shingles of a cluster that make a block; a larger cluster is compared block by block, two at a time.
 BLOCK_SHINGLES = 1_000_000
+#: Sets with one index entry that make a block; more of them are compared block by block, two at a time.
+BLOCK_SETS = 50_000
 #: Index entries that a batch hands on; each carries its text's histogram.
 BATCH_ENTRIES = 50_000
 
@@ -208,12 +210,25 @@ def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=_EDGES)
 
 
-def _candidates(entries: DataFrame, percent: int) -> DataFrame:
+def _pairs_of_blocks(entries: DataFrame, folder: str) -> DataFrame:
+    """Entries with the number of a ``task``: one for each entry, or for each two blocks of sets that share a large one."""
+    blocks = entries.groupBy("entry").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
+    # Few entries are large. Once written, Spark knows so and sends them to the others.
+    placed = entries.join(runtime.materialize(blocks, f"{folder}/large"), "entry", "left")
+    block, last = F.pmod(F.xxhash64("id"), F.col("blocks")), F.coalesce(F.col("blocks"), F.lit(1)) - 1
+    pair = F.xxhash64("entry", F.least("block", "other"), F.greatest("block", "other"))
+    return (
+        placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .select(F.when(F.col("blocks").isNull(), F.col("entry")).otherwise(pair).alias("task"), "id", "n", "buckets")
+    )
+
+
+def _candidates(entries: DataFrame, percent: int, folder: str) -> DataFrame:
     """Edges that connect all sets with a common entry whose histograms allow them to be alike enough."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple[int, int]] = []
-        for group in _groups(batches, "entry"):
+        for group in _groups(batches, "task"):
             if len(group) < 2:
                 continue
             ids, n = group["id"].to_numpy(), group["n"].to_numpy()
@@ -226,7 +241,7 @@ def _candidates(entries: DataFrame, percent: int) -> DataFrame:
                 out = []
         yield _edge_batch(out)
 
-    return entries.repartition("entry").sortWithinPartitions("entry").mapInArrow(work, "a long, b long").distinct()
+    return _pairs_of_blocks(entries, folder).repartition("task").sortWithinPartitions("task").mapInArrow(work, "a long, b long").distinct()
 
 
 def _links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
@@ -285,7 +300,7 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Equal sets have equal entries, so any of them can stand for all; the smallest id does.
     sets = worded.groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.first("entries").alias("entries"))
     sets = runtime.materialize(sets, f"{folder}/sets")
-    clusters = components(_candidates(_shared_entries(sets), percent), f"{folder}/candidates")
+    clusters = components(_candidates(_shared_entries(sets), percent, folder), f"{folder}/candidates")
     groups = components(_links(rows, sets, clusters, size, percent), f"{folder}/links")
     known = sets.select("n", "k1", "k2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     found = known.select("n", "k1", "k2", F.coalesce("component", "id").alias("component"))

@@ -4,6 +4,7 @@ import base64
 import os
 import random
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -259,3 +260,13 @@ def test_chat_templates_see_all_turns(spark):
     assert "".join(r.formatted for r in chat.format_conversations(turns, numbered).orderBy("nth").collect()) == numbered(said)
     local, whole = (chat.format_conversations(turns, look_back=k).orderBy("nth").collect() for k in (0, None))
     assert local == whole
+
+
+def test_large_index_entries_are_shared_out(spark, docs, monkeypatch):
+    whole = similar.link_similar(docs).orderBy("doc_id").collect()
+    monkeypatch.setattr(similar, "BLOCK_SETS", 2)
+    assert similar.link_similar(docs).orderBy("doc_id").collect() == whole
+    entries = spark.range(9).selectExpr("7L AS entry", "id", "10L AS n", "CAST('' AS binary) AS buckets")
+    tasks = similar._pairs_of_blocks(entries, tempfile.mkdtemp(prefix="tablekeeper-run-", dir="/tmp")).groupBy("task").agg(F.collect_set("id").alias("ids")).collect()
+    assert len(tasks) > 1 and max(len(t.ids) for t in tasks) < 9
+    assert all(any({a, b} <= {*t.ids} for t in tasks) for a in range(9) for b in range(9))
