@@ -45,21 +45,21 @@ def row_rule_violations(df: DataFrame, key: str, rules: list[tuple[str, Column]]
     )
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
+def repeated_keys(df: DataFrame, *key: str) -> DataFrame:
     """Key values held by more than one row, once each (NULL keys included as their own value)."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(key)
+    return df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
 
 
-def later_holders(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Rows whose non-NULL ``value`` is already held by a row with a smaller ``key``.
+def later_holders(df: DataFrame, key: str, *value: str) -> DataFrame:
+    """Rows whose ``value`` (one or more columns, none NULL) is already held by a row with a smaller ``key``.
 
     The first holder per value comes from one aggregate; joining it back keeps only the later holders. A
     value held by a large share of rows is combined map-side before the shuffle, and the join back is
     split by adaptive skew handling.
     """
-    present = df.where(F.col(value).isNotNull() & F.col(key).isNotNull())
-    first = present.groupBy(value).agg(F.min(key).alias("_first"))
-    return present.join(first, value).where(F.col(key) > F.col("_first")).drop("_first")
+    present = df.dropna(subset=[key, *value])
+    first = present.groupBy(*value).agg(F.min(key).alias("_first"))
+    return present.join(first, list(value)).where(F.col(key) > F.col("_first")).drop("_first")
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
@@ -77,7 +77,7 @@ class TableRules:
     required: tuple[str, ...] = ()
     lengths: dict[str, int] = field(default_factory=dict)
     checks: dict[str, Column] = field(default_factory=dict)
-    unique: tuple[str, ...] = ()
+    unique: tuple[str | tuple[str, ...], ...] = ()
     references: dict[str, tuple[str, str]] = field(default_factory=dict)
     key_rule: bool = False
     reference_rule_names: dict[str, str] = field(default_factory=dict)
@@ -88,6 +88,10 @@ class TableRules:
         rules += [(name, fails_check(cond)) for name, cond in self.checks.items()]
         return rules
 
+    def unique_columns(self) -> list[tuple[str, ...]]:
+        """The columns of each unique key; a key of one column may be declared by its name alone."""
+        return [(key,) if isinstance(key, str) else key for key in self.unique]
+
     def reference_rule(self, col: str) -> str:
         return self.reference_rule_names.get(col, f"reference:{col}")
 
@@ -99,10 +103,10 @@ def violations(tables: dict[str, DataFrame], rules: TableRules) -> DataFrame:
     parts = [row_rule_violations(df, key, rules.row_rules())]
     if rules.key_rule:
         parts.append(repeated_keys(df, key).select(F.col(key).alias("row_key"), F.lit("key").alias("rule")))
-    for value in rules.unique:
+    for value in rules.unique_columns():
         parts.append(
-            later_holders(df, key, value).select(
-                F.col(key).alias("row_key"), F.lit(f"unique:{value}").alias("rule")
+            later_holders(df, key, *value).select(
+                F.col(key).alias("row_key"), F.lit(f"unique:{'+'.join(value)}").alias("rule")
             )
         )
     for col, (parent, pk) in rules.references.items():

@@ -5,15 +5,15 @@ caller writes it to a new location.
 
 * ``first_reason``   - a guard chain: the first true condition names the reason a row is refused;
 * ``with_defaults``  - fill columns an insert leaves out with their declared defaults (explicit NULLs stay);
-* ``update_where``   - set columns on matching rows, every expression seeing the old values;
-* ``delete_keys``    - remove rows whose key is listed (anti join);
 * ``delete_related`` - delete parent rows, refusing those with restricting children and cascading the rest;
-* ``insert_unique``  - insert a batch into a table with several unique keys, as one-by-one inserts would.
+* ``delete_unreferenced`` - ask to delete rows of several related tables, where only unreferenced rows may go.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,25 +58,6 @@ def with_defaults(
     return rows.select(*cols)
 
 
-def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
-    """``UPDATE df SET col = expr WHERE cond``; every expression reads the old row."""
-    hit = F.coalesce(cond, F.lit(False))
-    return df.select(
-        *[
-            F.when(hit, assignments[c]).otherwise(F.col(c)).cast(df.schema[c].dataType).alias(c)
-            if c in assignments
-            else F.col(c)
-            for c in df.columns
-        ]
-    )
-
-
-def delete_keys(df: DataFrame, key: str, keys: DataFrame, keys_col: str | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is not among ``keys``."""
-    k = keys.select(F.col(keys_col or key).alias("_k")).where(F.col("_k").isNotNull())
-    return df.join(k, F.col(key) == F.col("_k"), "left_anti")
-
-
 def _children(parent: str, tables: dict[str, DataFrame]) -> list[tuple[str, str, str, str]]:
     """(child table, child column, parent key, action) for every reference to ``parent`` among ``tables``."""
     out = []
@@ -152,75 +133,36 @@ def delete_related(
     return nxt, removed, refused.withColumnRenamed("_k", key)
 
 
-def insert_unique(
-    batch: DataFrame,
-    seq: str,
-    unique_keys: list[str],
-    required: list[str],
-    existing: DataFrame | None = None,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Outcome per batch row of inserting rows one by one in ``seq`` order into a table with unique keys.
-
-    A row with a NULL required column is refused as 'not_null'. Otherwise it is refused as 'unique:<key>'
-    when an existing row, or an accepted batch row with smaller ``seq``, holds the same value of that key
-    (keys checked in the order given); a refused row blocks nothing. Rounds: a row that comes first on every
-    key among the undecided rows is accepted; rows clashing with accepted ones are refused; repeat until every
-    row is decided. The undecided row with the smallest ``seq`` always wins its round, so each round makes
-    progress; rounds are as many as the longest chain of clashes. Each round is a few aggregates and joins,
-    and its state is written under ``work_dir`` (or checkpointed) so lineage stays short.
+def delete_unreferenced(
+    tables: dict[str, DataFrame], requested: list[str], folder: str
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Ask to delete every row of the ``requested`` tables, where a reference from a remaining row refuses the delete.
 
-    Returns batch columns plus ``outcome`` ('inserted' or the reason).
+    Tables are taken children first, so a row's fate depends on which rows below it stayed: a parent goes once
+    everything that named it has gone. References among ``tables`` come from the declared ones; NULL references and
+    those that name no row block nothing. The next version of each table is written to ``<folder>/next`` before its
+    parents are decided. Returns (table_name, row_key, outcome: 'referenced' or 'deleted') and the next tables.
     """
-    spark = batch.sparkSession
-    not_null = F.lit(False)
-    for c in required:
-        not_null = not_null | F.col(c).isNull()
-    base = batch.withColumn("outcome", F.when(not_null, F.lit("not_null")))
-    if existing is not None:
-        for k in unique_keys:
-            held = existing.select(F.col(k).alias("_held")).where(F.col("_held").isNotNull()).distinct()
-            base = base.join(held, F.col(k) == F.col("_held"), "left").withColumn(
-                "outcome",
-                F.coalesce("outcome", F.when(F.col("_held").isNotNull(), F.lit(f"unique:{k}"))),
-            ).drop("_held")
-
-    def persist(df: DataFrame, i: int) -> DataFrame:
-        if work_dir:
-            return runtime.materialize(df, f"{work_dir}/round_{i}")
-        return runtime.reliable_checkpoint(df)
-
-    state = persist(base, 0)
-    i = 0
-    while True:
-        open_rows = state.where(F.col("outcome").isNull())
-        if open_rows.isEmpty():
-            break
-        i += 1
-        firsts = None
-        for k in unique_keys:
-            first_k = open_rows.where(F.col(k).isNotNull()).groupBy(k).agg(F.min(seq).alias(f"_first_{k}"))
-            tagged = open_rows.join(first_k, k, "left").select(
-                seq, ((F.col(f"_first_{k}") == F.col(seq)) | F.col(k).isNull()).alias(f"_is_first_{k}")
-            )
-            firsts = tagged if firsts is None else firsts.join(tagged, seq)
-        first_all = F.lit(True)
-        for k in unique_keys:
-            first_all = first_all & F.col(f"_is_first_{k}")
-        winners = firsts.where(first_all).select(F.col(seq).alias("_win"))
-        decided = state.join(winners, F.col(seq) == F.col("_win"), "left").withColumn(
-            "outcome", F.coalesce("outcome", F.when(F.col("_win").isNotNull(), F.lit("inserted")))
-        ).drop("_win")
-        for k in unique_keys:
-            taken = decided.where(F.col("outcome") == "inserted").where(F.col(k).isNotNull()).select(
-                F.col(k).alias("_taken"), F.col(seq).alias("_taken_seq")
-            )
-            decided = decided.join(taken, F.col(k) == F.col("_taken"), "left").withColumn(
-                "outcome",
-                F.coalesce(
-                    "outcome",
-                    F.when(F.col("_taken_seq") < F.col(seq), F.lit(f"unique:{k}")),
-                ),
-            ).drop("_taken", "_taken_seq")
-        state = persist(decided, i)
-    return state
+    children = {name: [c for c in _children(name, tables) if c[0] != name] for name in tables}
+    order = TopologicalSorter({name: {child for child, *_ in children[name]} for name in tables}).static_order()
+    nxt: dict[str, DataFrame] = {}
+    outcomes = []
+    for name in order:
+        df = tables[name]
+        if name not in requested:
+            nxt[name] = runtime.materialize(df, f"{folder}/next/{name}")
+            continue
+        key = df.columns[0]
+        # One row per named key: a row that very many others name is one row before it moves.
+        named = [nxt[child].select(F.col(col).alias("_named")).dropna().distinct() for child, col, *_ in children[name]]
+        if named:
+            blocked = reduce(DataFrame.unionByName, named).distinct()
+            checked = df.join(blocked, F.col(key) == F.col("_named"), "left").withColumn(
+                "outcome", F.when(F.col("_named").isNotNull(), F.lit("referenced")).otherwise(F.lit("deleted"))
+            ).drop("_named")
+        else:
+            checked = df.withColumn("outcome", F.lit("deleted"))
+        checked = runtime.materialize(checked, f"{folder}/checked/{name}")
+        nxt[name] = runtime.materialize(checked.where(F.col("outcome") == "referenced").select(*df.columns), f"{folder}/next/{name}")
+        outcomes.append(checked.select(F.lit(name).alias("table_name"), F.col(key).alias("row_key"), "outcome"))
+    return reduce(DataFrame.unionByName, outcomes), nxt

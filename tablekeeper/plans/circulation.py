@@ -7,6 +7,7 @@ requests and produce the next snapshots plus one outcome per request.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import types as T
 from tablekeeper import runtime
 from tablekeeper.functions.text import full_name
 from tablekeeper.operators import constraints as C
-from tablekeeper.operators import keys, mutations
+from tablekeeper.operators import inserts, keys, mutations
 from tablekeeper.sources import specs
 from tablekeeper.sources import tables as S
 
@@ -345,18 +346,43 @@ def insert_readers(batch: DataFrame, out_dir: str, existing: DataFrame | None =
     Returns (seq, id, outcome).
     """
     spark = batch.sparkSession
-    decided = mutations.insert_unique(
-        batch,
-        "seq",
-        ["id", "email"],
-        required=["first_name", "last_name", "email"],
-        existing=existing,
-        work_dir=f"{out_dir}/rounds",
+    complete = F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("email").isNotNull()
+    decided = inserts.with_clashes(
+        runtime.materialize(batch, f"{out_dir}/batch"), {"id": ["id"], "email": ["email"]}, "seq", f"{out_dir}/rounds",
+        eligible=complete, existing=existing,
     )
-    stored = runtime.materialize(decided, f"{out_dir}/outcomes")
+    outcome = F.when(~complete, F.lit("not_null")).when(
+        F.col("clash").isNotNull(), F.concat(F.lit("unique:"), F.col("clash"))
+    ).otherwise(F.lit("inserted"))
+    stored = runtime.materialize(decided.withColumn("outcome", outcome).drop("clash"), f"{out_dir}/outcomes")
     reader_cols = S.SCHEMAS["circ_readers"].fieldNames()
     accepted = stored.where(F.col("outcome") == "inserted").select(*reader_cols)
     nxt = accepted if existing is None else existing.select(*reader_cols).unionByName(accepted)
     runtime.write_table(nxt, f"{out_dir}/circ_readers")
     runtime.write_table(stored.where(F.col("outcome") != "inserted"), f"{out_dir}/rejected")
     return spark.read.parquet(f"{out_dir}/outcomes").select("seq", "id", "outcome")
+
+
+def load_tables(raw: dict[str, DataFrame], current_year: int, out_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Insert the raw circulation tables into empty ones that enforce every declared rule, parents first.
+
+    Rows enter in text order of their first column. Authors are taken to be stored already. Writes each loaded table
+    to ``<out_dir>/tables`` and its refused rows, values unchanged, with their outcome to ``<out_dir>/refused``.
+    Returns (one row per raw row: table_name, row_id, author_id, outcome; the loaded tables).
+    """
+    loaded: dict[str, DataFrame] = {}
+    outcomes = []
+    for rules in specs.circulation_table_rules(current_year):
+        name = rules.table
+        decided, inserted = inserts.insert_rows(raw[name], rules, f"{out_dir}/work/{name}", (rules.key,), loaded)
+        loaded[name] = runtime.materialize(inserted, f"{out_dir}/tables/{name}")
+        runtime.write_table(decided.where(F.col("outcome") != "inserted"), f"{out_dir}/refused/{name}")
+        author = F.col("author_id") if name == "book_authors" else F.lit(None).cast("string")
+        outcomes.append(decided.select(F.lit(name).alias("table_name"), F.col(rules.key).alias("row_id"), author.alias("author_id"), "outcome"))
+    return reduce(DataFrame.unionByName, outcomes), loaded
+
+
+def run_load_tables(spark: SparkSession, root: str, current_year: int = 2026) -> DataFrame:
+    """Load the five raw circulation tables and tell what became of each row."""
+    names = [rules.table for rules in specs.circulation_table_rules(current_year)]
+    return load_tables(S.load_many(spark, root, names), current_year, runtime.new_work_dir(spark, "load_circulation"))[0]

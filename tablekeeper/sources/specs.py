@@ -7,6 +7,7 @@ child column -> (parent table, parent key); delete actions say what a parent del
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import functions as F
 
@@ -148,3 +149,29 @@ def loan_rules() -> TableRules:
         references=REFERENCES["loans"],
         key_rule=True,
     )
+
+
+def circulation_table_rules(year: int) -> list[TableRules]:
+    """Every declared rule of the circulation tables that inserts must keep, parent tables first."""
+    readers, books = circulation_catalog_rules(year)
+    loans = loan_rules()
+    return [
+        replace(readers, required=("id", *readers.required), unique=("id", *readers.unique)),
+        replace(books, required=("id", *books.required), unique=("id", *books.unique)),
+        TableRules(
+            "library_cards",
+            "id",
+            required=("id", "reader_id", "card_number", "issue_date"),
+            lengths=TEXT_LIMITS["library_cards"],
+            unique=("id", "card_number", "reader_id"),
+            references=REFERENCES["library_cards"],
+        ),
+        TableRules(
+            "book_authors",
+            "book_id",
+            required=("book_id", "author_id"),
+            unique=(("book_id", "author_id"),),
+            references=REFERENCES["book_authors"],
+        ),
+        replace(loans, required=("id", *loans.required), unique=("id",)),
+    ]
