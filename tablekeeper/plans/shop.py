@@ -169,12 +169,14 @@ def create_orders(
     as_of: dt.datetime,
     start_log_id: int | None = None,
     start_order_id: int | None = None,
+    log: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Open one order per request (seq, customer_id) from a known customer, as calls in seq order would.
 
     New keys continue densely after the largest existing order_id, in seq order; each new order is dated
     ``as_of`` with total 0.00 and gets one 'create' log entry. Unknown or NULL customers are refused as
-    'unknown_customer'. Returns outcomes, new_orders, next_orders and log_entries.
+    'unknown_customer'. Log ids continue after ``start_log_id``, or else after the largest in the stored ``log``.
+    Returns outcomes, new_orders, next_orders and log_entries.
     """
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     flagged = requests.select("seq", "customer_id").join(
@@ -192,7 +194,7 @@ def create_orders(
     new_orders = mutations.with_defaults(
         numbered.select(F.col("new_order_id").alias("order_id"), "customer_id"), "shop_orders", as_of
     )
-    log_start = start_log_id if start_log_id is not None else 0
+    log_start = start_log_id if start_log_id is not None else 0 if log is None else keys.max_key(log, "log_id")
     return {
         "outcomes": outcomes,
         "new_orders": new_orders,
@@ -246,15 +248,14 @@ def validate_order_items(orders: DataFrame, products: DataFrame, requests: DataF
     ).withColumn("accepted", F.col("reason").isNull())
 
 
-def add_order_items(shop: dict[str, DataFrame], requests: DataFrame, work_dir: str) -> dict[str, DataFrame]:
-    """Validate, allocate stock, insert granted items at the current price, reduce stock, refresh totals.
+def fill_requests(
+    checked: DataFrame, products: DataFrame, items: DataFrame, work_dir: str
+) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Allocate stock to the accepted rows of ``checked`` (a written guard result) and number the items they become.
 
-    The guard and allocation decisions are written once under ``work_dir``; every output derives from them.
-    Returns outcomes (seq, outcome, new_item_id, price), the refused requests with a message naming the order
-    or product, and the next order_items, shop_products and shop_orders tables.
+    Returns (decisions, added items with their ``seq`` and current price, outcomes (seq, outcome, new_item_id, price),
+    refused requests with a message naming the order or product). Decisions and added items are written once.
     """
-    items, products, orders = shop["order_items"], shop["shop_products"], shop["shop_orders"]
-    checked = runtime.materialize(validate_order_items(orders, products, requests), f"{work_dir}/guards")
     decisions = runtime.materialize(
         allocation.allocate(checked.where("accepted"), products), f"{work_dir}/decisions"
     )
@@ -289,10 +290,25 @@ def add_order_items(shop: dict[str, DataFrame], requests: DataFrame, work_dir: s
         .join(checked.select("seq", "order_id", "product_id", "quantity"), "seq")
         .withColumn("message", refusal_message("outcome", named))
     )
-    new_items = added.select(
-        F.col("new_item_id").alias("order_item_id"), "order_id", "product_id", "quantity", "price"
-    )
-    next_items = items.unionByName(new_items)
+    return decisions, added, outcomes, refused
+
+
+def items_of(added: DataFrame) -> DataFrame:
+    """The rows that added items make in the order items table."""
+    return added.select(F.col("new_item_id").alias("order_item_id"), "order_id", "product_id", "quantity", "price")
+
+
+def add_order_items(shop: dict[str, DataFrame], requests: DataFrame, work_dir: str) -> dict[str, DataFrame]:
+    """Validate, allocate stock, insert granted items at the current price, reduce stock, refresh totals.
+
+    The guard and allocation decisions are written once under ``work_dir``; every output derives from them.
+    Returns outcomes (seq, outcome, new_item_id, price), the refused requests with a message naming the order
+    or product, and the next order_items, shop_products and shop_orders tables.
+    """
+    items, products, orders = shop["order_items"], shop["shop_products"], shop["shop_orders"]
+    checked = runtime.materialize(validate_order_items(orders, products, requests), f"{work_dir}/guards")
+    decisions, added, outcomes, refused = fill_requests(checked, products, items, work_dir)
+    next_items = items.unionByName(items_of(added))
     touched = added.select("order_id").distinct()
     next_orders = refresh_totals(orders, next_items, touched)
     return {
