@@ -288,3 +288,11 @@ def test_missing_log_entries_continue_the_log(spark):
     assert rows(added) == [(10, 1, 1, "create", NOW), (11, 3, 3, "create", NOW)]
     assert shop.missing_log_entries(orders, log.unionByName(added), NOW).count() == 0
     assert [r[0] for r in rows(shop.missing_log_entries(orders, log.limit(0), NOW))] == [1, 2, 3]
+
+
+def test_new_orders_continue_the_stored_log(spark):
+    t = shop_tables(spark)
+    log = table(spark, "order_log", [(41, 1, 1, "create", None)])
+    asked = spark.createDataFrame([(1, 1)], "seq long, customer_id long")
+    made = shop.create_orders(t["shop_orders"], t["shop_customers"], asked, NOW, log=log)
+    assert [r.log_id for r in made["log_entries"].collect()] == [42]
