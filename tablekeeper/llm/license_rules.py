@@ -44,7 +44,8 @@ bsd-3-clause | 3 | bsd | spdx license identifier bsd 3 clause
 bsd-3-clause | 3 | endorse | may be used to endorse or promote products derived from this software without specific prior written permission
 bsd-3-clause | 2 | bsd | (new bsd license|modified bsd license|revised bsd license|bsd 3 clause|3 clause bsd)( license)?
 bsd-2-clause | 3 | bsd | spdx license identifier bsd 2 clause
-bsd-2-clause | 2 | bsd | (simplified bsd license|freebsd license|bsd 2 clause|2 clause bsd)( license)?
+bsd-2-clause | 2 | bsd | (simplified bsd license|bsd 2 clause|2 clause bsd)( license)?
+bsd-2-clause | 2 | freebsd | (the )?freebsd license
 0bsd | 3 | 0bsd | spdx license identifier 0bsd
 0bsd | 2 | bsd | (zero clause bsd|bsd zero clause)( license)?
 bsd | 3 | redistribution | redistribution and use in source and binary forms with or without modification are permitted
