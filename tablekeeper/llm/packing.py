@@ -12,8 +12,8 @@ from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import reduce
+from itertools import count
 from pathlib import Path
-from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -27,9 +27,8 @@ from tablekeeper.llm.text import Texts, kept, range_hashes, slices, spread, word
 
 LENGTH = 4096
 END_OF_DOCUMENT = 1
-#: Pieces that one task packs, and exchanges of pieces at most.
+#: Pieces that one task packs.
 PART_PIECES = 100_000
-EXCHANGES = 4
 #: Distinct words whose ids a worker keeps; when so many are held, it starts anew.
 KEPT_WORDS = 1_000_000
 
@@ -37,15 +36,14 @@ KEPT_WORDS = 1_000_000
 class WordTokenizer:
     """Ids of whole texts for a tokenizer that treats what stands between white space on its own.
 
-    Each distinct word is tokenized once, so that time follows the vocabulary and not the text.
+    Each distinct word is tokenized once, so that time follows the vocabulary and not the text. Words that differ in
+    case alone are told apart also where the tokenizer ignores case, as its special tokens don't.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
         self.forget()
-        # Where the tokenizer ignores case, a word counts as one however it is written.
-        self.lower = self._ids([ascii_uppercase]) == self._ids([ascii_lowercase])
 
     def forget(self) -> None:
         """Start anew with no known word."""
@@ -57,7 +55,7 @@ class WordTokenizer:
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of consecutive texts, and where each text's begin (one bound more than texts)."""
         words = words_of(texts)
-        hashes, at, which = np.unique(range_hashes(texts, words.starts, words.ends, lower=self.lower), return_index=True, return_inverse=True)
+        hashes, at, which = np.unique(range_hashes(texts, words.starts, words.ends), return_index=True, return_inverse=True)
         if len(self.hashes) > KEPT_WORDS:
             self.forget()
         new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
@@ -90,9 +88,9 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_
             ids, bounds = tokens(texts)
             ids = np.insert(ids, bounds[1:], END_OF_DOCUMENT).astype("<u4")
             bounds = bounds + np.arange(len(bounds))
-            count = -(-np.diff(bounds) // length)
-            row = np.repeat(np.arange(len(texts)), count)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+            cut = -(-np.diff(bounds) // length)
+            row = np.repeat(np.arange(len(texts)), cut)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(cut) - cut, cut)
             cuts = np.append(bounds[row] + piece * length, bounds[-1])
             blobs = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer((4 * cuts).astype(np.int32)), pa.py_buffer(ids)])
             yield pa.RecordBatch.from_arrays(
@@ -107,9 +105,9 @@ def tokenize(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_
 
 def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
     """A number of bins that no packing can go below, from two families of dual feasible functions."""
-    count = np.bincount(sizes, minlength=capacity + 1)
+    number = np.bincount(sizes, minlength=capacity + 1)
     size = np.arange(capacity + 1)
-    upto, total = np.cumsum(count), np.cumsum(count * size)
+    upto, total = np.cumsum(number), np.cumsum(number * size)
     best = -(-int(total[-1]) // capacity)
     # Sizes over capacity - t count as a whole bin, sizes under t as nothing.
     t = np.arange(1, capacity // 2 + 1)
@@ -118,7 +116,7 @@ def fewest_bins(sizes: np.ndarray, capacity: int) -> int:
         # A size is rounded down to a multiple of 1/k once it is scaled by k + 1, unless it is one exactly.
         scaled = (k + 1) * size
         worth = np.where(scaled % capacity == 0, scaled * k, scaled // capacity * (k + 1) * capacity)
-        best = max(best, -(-int((count * worth).sum()) // (k * (k + 1) * capacity)))
+        best = max(best, -(-int((number * worth).sum()) // (k * (k + 1) * capacity)))
     return best
 
 
@@ -164,7 +162,7 @@ def pack(pieces: DataFrame, keys: list[str], length_col: str = "length", capacit
         return found[0], found[1] or 0
 
     done, before, bins_before = [], None, 0
-    for nth in range(EXCHANGES + 1):
+    for nth in count():
         parts = max(1, -(-rest.count() // part_pieces))
         dealt = rest.withColumn("part", F.pmod(F.xxhash64(*keys, F.lit(nth)), F.lit(parts)))
         packed = runtime.materialize(dealt.groupBy("part").applyInPandas(pack_part, schema), f"{folder}/round-{nth}")
@@ -175,7 +173,7 @@ def pack(pieces: DataFrame, keys: list[str], length_col: str = "length", capacit
         gaps = packed.where("bins > bound")
         done.append(packed.where("bins = bound"))
         gap_parts, bins_before = parts_and_bins(gaps)
-        if gap_parts < 2 or nth == EXCHANGES:
+        if gap_parts < 2:
             done.append(gaps)
             break
         before, rest = gaps, gaps.select(*keys, length_col)

@@ -30,14 +30,13 @@ PERCENT = 90
 FREQUENT_TEXTS = 12
 FREQUENT_KEPT = 1 << 20
 HELD_SHINGLES = 2_000_000
-#: Places of a histogram, each counting up to 255. With fewer, long texts that have little in common would pass.
-BUCKETS = 128
+#: A histogram has a place for about so many shingles, 32 places at least. With fewer, long texts that have little in
+#: common would pass. Each place counts up to 255.
+BUCKET_SHINGLES = 8
 #: Shingles of a cluster that make a block; a larger cluster is compared block by block, two at a time.
 BLOCK_SHINGLES = 1_000_000
 #: Sets with one index entry that make a block; more of them are compared block by block, two at a time.
-BLOCK_SETS = 50_000
-#: Index entries that a batch hands on; each carries its text's histogram.
-BATCH_ENTRIES = 50_000
+BLOCK_SETS = 10_000
 
 
 def shingle_sets(texts: Texts, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -122,6 +121,27 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, percent: int) -> np.n
     return np.unique(np.concatenate(out))
 
 
+def histograms(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """How many shingles of each set fall into each place; the number of places, a power of two, follows the set's size."""
+    places = np.array([1 << max(5, int(n // BUCKET_SHINGLES).bit_length()) for n in np.diff(bounds)], np.int64)
+    first = np.concatenate([[0], np.cumsum(places)])
+    owner = np.repeat(np.arange(len(places)), np.diff(bounds))
+    at = first[owner] + (mix(values) & (places[owner] - 1).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(at, minlength=first[-1]), 255).astype(np.uint8)
+    return [counts[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+
+
+def folded(found: list[bytes]) -> np.ndarray:
+    """Histograms side by side, each with as many places as the smallest of them has: the others' places are added up."""
+    sizes = np.array([len(x) for x in found])
+    least = sizes.min()
+    out = np.empty((len(found), least), np.int32)
+    for size in np.unique(sizes):
+        same = np.flatnonzero(sizes == size)
+        out[same] = np.frombuffer(b"".join(found[k] for k in same), np.uint8).reshape(len(same), -1, least).sum(axis=1)
+    return out
+
+
 def _describe(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) -> DataFrame:
     """Per text: set size, two fingerprints of the whole set, a histogram of it, and its index entries."""
     shared = rows.sparkSession.sparkContext.broadcast(frequent)
@@ -130,14 +150,11 @@ def _describe(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) ->
         for batch, texts in slices(batches):
             values, bounds = shingle_sets(texts, size)
             sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(s)))]) for s in (1, 2)]
-            owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            buckets = np.bincount(owner * BUCKETS + (mix(values) % np.uint64(BUCKETS)).astype(np.int64), minlength=len(texts) * BUCKETS)
-            buckets = np.minimum(buckets, 255).astype(np.uint8).reshape(-1, BUCKETS)
             entries = [signatures(values[a:b], shared.value, percent).view(np.int64) if b > a else np.zeros(0, np.int64) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("id"), pa.array(np.diff(bounds)), *(pa.array((s[bounds[1:]] - s[bounds[:-1]]).view(np.int64)) for s in sums),
-                    pa.array([b.tobytes() for b in buckets], pa.binary()), pa.array([e.tobytes() for e in entries], pa.binary()),
+                    pa.array(histograms(values, bounds), pa.binary()), pa.array([e.tobytes() for e in entries], pa.binary()),
                 ],
                 names=["id", "n", "k1", "k2", "buckets", "entries"],
             )
@@ -161,13 +178,21 @@ def _shared_entries(sets: DataFrame) -> DataFrame:
             owner = np.repeat(np.arange(len(entries)), [len(e) // 8 for e in entries])
             found = np.frombuffer(b"".join(entries), np.int64)
             kept = np.flatnonzero(sketch.maybe_repeated(shared.value, found))
-            for low in range(0, len(kept), BATCH_ENTRIES):
-                part = kept[low : low + BATCH_ENTRIES]
-                row = pa.array(owner[part])
-                yield pa.RecordBatch.from_arrays([pa.array(found[part]), *(batch.column(c).take(row) for c in ("id", "n", "buckets"))], names=["entry", "id", "n", "buckets"])
+            yield pa.RecordBatch.from_arrays([pa.array(found[kept]), batch.column("id").take(pa.array(owner[kept]))], names=["entry", "id"])
         pa.default_memory_pool().release_unused()
 
-    return sets.select("id", "n", "buckets", "entries").mapInArrow(keep, "entry long, id long, n long, buckets binary")
+    return sets.select("id", "entries").mapInArrow(keep, "entry long, id long")
+
+
+def _once_for_equal_groups(entries: DataFrame) -> DataFrame:
+    """``entries`` without those that the same sets share as another one: near copies have very many of them in common.
+
+    Two fingerprints and the count tell groups of sets apart. ``sets`` says how many share the entry; entries of a
+    single set go.
+    """
+    group = [F.bit_xor(F.xxhash64("id")).alias("a"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("b"), F.count("*").alias("sets")]
+    groups = entries.groupBy("entry").agg(*group).where("sets > 1")
+    return entries.join(groups.groupBy("a", "b", "sets").agg(F.min("entry").alias("entry")).select("entry", "sets"), "entry")
 
 
 def _forest(n: int, linked) -> list[tuple[int, int]]:
@@ -210,20 +235,18 @@ def _edge_batch(edges: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], schema=_EDGES)
 
 
-def _pairs_of_blocks(entries: DataFrame, folder: str) -> DataFrame:
-    """Entries with the number of a ``task``: one for each entry, or for each two blocks of sets that share a large one."""
-    blocks = entries.groupBy("entry").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks")).where("blocks > 1")
-    # Few entries are large. Once written, Spark knows so and sends them to the others.
-    placed = entries.join(runtime.materialize(blocks, f"{folder}/large"), "entry", "left")
-    block, last = F.pmod(F.xxhash64("id"), F.col("blocks")), F.coalesce(F.col("blocks"), F.lit(1)) - 1
+def _pairs_of_blocks(entries: DataFrame) -> DataFrame:
+    """The ids to compare in each ``task``: one for each entry, or for each two blocks of sets that share a large one."""
+    blocks = F.ceil(F.col("sets") / BLOCK_SETS)
+    block = F.pmod(F.xxhash64("id"), blocks)
     pair = F.xxhash64("entry", F.least("block", "other"), F.greatest("block", "other"))
     return (
-        placed.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-        .select(F.when(F.col("blocks").isNull(), F.col("entry")).otherwise(pair).alias("task"), "id", "n", "buckets")
+        entries.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+        .select(F.when(blocks == 1, F.col("entry")).otherwise(pair).alias("task"), "id")
     )
 
 
-def _candidates(entries: DataFrame, percent: int, folder: str) -> DataFrame:
+def _candidates(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Edges that connect all sets with a common entry whose histograms allow them to be alike enough."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,7 +255,7 @@ def _candidates(entries: DataFrame, percent: int, folder: str) -> DataFrame:
             if len(group) < 2:
                 continue
             ids, n = group["id"].to_numpy(), group["n"].to_numpy()
-            buckets = np.frombuffer(b"".join(group["buckets"].to_pylist()), np.uint8).reshape(-1, BUCKETS).astype(np.int16)
+            buckets = folded(group["buckets"].to_pylist())
             # Alike means that at most (100 - percent) / (100 + percent) of both sizes' sum differs.
             near = lambda x, rest: np.abs(buckets[rest] - buckets[x]).sum(axis=1) * (100 + percent) <= (n[rest] + n[x]) * (100 - percent)
             out += [(ids[a], ids[b]) for a, b in _forest(len(ids), near)]
@@ -241,7 +264,8 @@ def _candidates(entries: DataFrame, percent: int, folder: str) -> DataFrame:
                 out = []
         yield _edge_batch(out)
 
-    return _pairs_of_blocks(entries, folder).repartition("task").sortWithinPartitions("task").mapInArrow(work, "a long, b long").distinct()
+    tasks = _pairs_of_blocks(_once_for_equal_groups(entries)).join(sets.select("id", "n", "buckets"), "id")
+    return tasks.select("task", "id", "n", "buckets").repartition("task").sortWithinPartitions("task").mapInArrow(work, "a long, b long").distinct()
 
 
 def _links(rows: DataFrame, sets: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
@@ -300,7 +324,8 @@ def link_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # Equal sets have equal entries, so any of them can stand for all; the smallest id does.
     sets = worded.groupBy("n", "k1", "k2").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"), F.first("entries").alias("entries"))
     sets = runtime.materialize(sets, f"{folder}/sets")
-    clusters = components(_candidates(_shared_entries(sets), percent, folder), f"{folder}/candidates")
+    entries = runtime.materialize(_shared_entries(sets), f"{folder}/entries")
+    clusters = components(_candidates(entries, sets, percent), f"{folder}/candidates")
     groups = components(_links(rows, sets, clusters, size, percent), f"{folder}/links")
     known = sets.select("n", "k1", "k2", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
     found = known.select("n", "k1", "k2", F.coalesce("component", "id").alias("component"))

@@ -24,7 +24,10 @@ KEPT_WORDS = 400_000
 
 
 class PieceCounter:
-    """Greedy longest-match piece counts for a vocabulary of first pieces and of pieces that continue a word."""
+    """Greedy longest-match piece counts for a vocabulary of first pieces and of pieces that continue a word.
+
+    An empty first piece stands for a mark before each word that is a piece by itself where no longer one fits.
+    """
 
     def __init__(self, first: Iterable[bytes], more: Iterable[bytes]):
         # State 0 starts a word, state 1 stands where a continuing piece may start.
@@ -33,6 +36,8 @@ class PieceCounter:
         ends = set()
         for root, pieces in ((0, first), (1, more)):
             for piece in pieces:
+                if root == 0 and not piece:
+                    self.fail[0], self.popped[0] = 1, 1
                 state = root
                 for byte in piece:
                     if byte not in self.follow[state]:

@@ -4,15 +4,16 @@ import base64
 import os
 import random
 import re
-import tempfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tablekeeper.llm import chat, decontamination, language, lines, packing, passages, quality, sampling, similar, toxicity, wordpieces
+from tablekeeper.llm.text import texts_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -266,7 +267,59 @@ def test_large_index_entries_are_shared_out(spark, docs, monkeypatch):
     whole = similar.link_similar(docs).orderBy("doc_id").collect()
     monkeypatch.setattr(similar, "BLOCK_SETS", 2)
     assert similar.link_similar(docs).orderBy("doc_id").collect() == whole
-    entries = spark.range(9).selectExpr("7L AS entry", "id", "10L AS n", "CAST('' AS binary) AS buckets")
-    tasks = similar._pairs_of_blocks(entries, tempfile.mkdtemp(prefix="tablekeeper-run-", dir="/tmp")).groupBy("task").agg(F.collect_set("id").alias("ids")).collect()
+    entries = spark.range(9).selectExpr("7L AS entry", "id", "9L AS sets")
+    tasks = similar._pairs_of_blocks(entries).groupBy("task").agg(F.collect_set("id").alias("ids")).collect()
     assert len(tasks) > 1 and max(len(t.ids) for t in tasks) < 9
     assert all(any({a, b} <= {*t.ids} for t in tasks) for a in range(9) for b in range(9))
+
+
+@pytest.mark.parametrize("size", [300, 2000, 5000, 20_000])
+def test_histograms_tell_unrelated_long_texts_apart(size):
+    rng = np.random.default_rng(size)
+    draw = lambda n: rng.integers(1 << 62, size=n).astype(np.uint64)
+    base = np.unique(draw(size))
+    near = np.concatenate([base[size // 12 :], draw(size // 12)])
+    sets = [near, base, *(draw(size + k * size // 50) for k in range(6))]
+    bounds = np.concatenate([[0], np.cumsum([len(x) for x in sets])])
+    found = similar.folded(similar.histograms(np.concatenate(sets), bounds))
+    passes = lambda a, b: np.abs(found[a] - found[b]).sum() * 180 <= (len(sets[a]) + len(sets[b])) * 20
+    assert passes(0, 1)
+    assert not [(a, b) for a in range(len(sets)) for b in range(max(2, a + 1), len(sets)) if passes(a, b)]
+
+
+def test_entries_of_the_same_sets_are_compared_once(spark):
+    entries = spark.createDataFrame([(e, i) for e, ids in {1: [1, 2], 2: [1, 2], 3: [1, 2, 3], 4: [9]}.items() for i in ids], "entry long, id long")
+    kept = similar._once_for_equal_groups(entries).collect()
+    assert sorted((r.entry, r.id, r.sets) for r in kept) == [(1, 1, 2), (1, 2, 2), (3, 1, 3), (3, 2, 3), (3, 3, 3)]
+
+
+def test_special_tokens_match_case():
+    text = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    told = ["<|ENDOFTEXT|> <|endoftext|> Word word", "<|endoftext|> WORD<|endoftext|>", "x<|EndOfText|>"]
+    whole, tokens = packing.Tokenizer.from_str(text), packing.WordTokenizer(text)
+    for order in (told, told[::-1]):
+        ids, bounds = tokens(texts_of(pa.array(order)))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [whole.encode(t, add_special_tokens=False).ids for t in order]
+
+
+def split_greedily(word, first, more):
+    """Number of pieces of a word when the longest piece that fits is taken each time."""
+    n, rest, pieces = 0, b" " + word, {b" " + p for p in first}
+    while rest:
+        size = next((k for k in range(len(rest), 0, -1) if rest[:k] in pieces), 0)
+        if not size:
+            return 1
+        n, rest, pieces = n + 1, rest[size:], more
+    return n
+
+
+def test_piece_counts_of_whole_texts_in_any_script(spark, empty):
+    text = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
+    first, more = wordpieces.byte_level_vocabulary(text)
+    told = [None, "", " \t", "你好世界 ภาษาไทย", "plain Words, and émigré", "x" * 3000, "a " * 5000, "same", "same"]
+    docs = spark.createDataFrame([(n, t, 5) for n, t in enumerate(told)], "doc_id long, text string, n_tokens int")
+    pieces = {*first}, {*more}
+    want = {n: (len(split(t)), sum(split_greedily(w.encode(), *pieces) for w in split(t))) for n, t in enumerate(told)}
+    assert {r.doc_id: (r.n_words, r.n_tokens) for r in wordpieces.count_pieces(docs, first, more).collect()} == want
+    assert want[3][1] > 2
+    assert wordpieces.count_pieces(empty, first, more).count() == 0
