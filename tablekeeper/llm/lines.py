@@ -15,8 +15,6 @@ from tablekeeper import runtime
 #: A line is boilerplate on more than this part of a site's pages, and on no fewer pages than the second figure.
 MOST_OF_SITE = 0.1
 LEAST_PAGES = 3
-#: A page of which boilerplate lines make up more than this part of the characters stays whole.
-MOST_OF_TEXT = 0.9
 
 
 def host_of(url: Column) -> Column:
@@ -35,13 +33,13 @@ def html_lines(html: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"[ \t\r\f\x0B]*\n\s*", "\n"))
 
 
-def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", most: float = MOST_OF_SITE, least_pages: int = LEAST_PAGES, most_of_text: float = MOST_OF_TEXT) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", most: float = MOST_OF_SITE, least_pages: int = LEAST_PAGES, most_of_text: float = 1.0) -> DataFrame:
     """Take boilerplate lines out of ``text_col``; every other column, and every row, stays.
 
-    Adds ``n_lines`` and ``n_dropped``. Lines compare without surrounding spaces; blank lines are kept and never
-    counted. Rows without a site form one site. A null text stays null, with no lines. A page of which boilerplate makes
-    up more than ``most_of_text`` is one of many copies or near copies, not content in a frame; it stays whole, for
-    de-duplication to judge.
+    Adds ``n_lines`` and ``n_dropped``, in place of input columns with these names. Lines compare without surrounding spaces; blank lines are kept and never
+    counted. Rows without a site form one site. A null text stays null, with no lines. Repeated rows are pages of their own.
+    By default every boilerplate line goes, even if a page has no other. With a lower ``most_of_text``, a page of which
+    such lines make up more than that part stays whole: it is one of many near copies, for de-duplication to judge.
     """
     line_keys = lambda text: F.transform(F.split(text, "\n"), F.trim)
     site = F.coalesce(F.col(site_col).cast("string"), F.lit(""))
@@ -59,18 +57,19 @@ def drop_boilerplate(pages: DataFrame, site_col: str, text_col: str = "text", mo
     )
     # Once written, its size is known, and Spark sends it to the pages where it is small instead of moving them.
     boilerplate = runtime.materialize(boilerplate, f"{runtime.new_work_dir(pages.sparkSession, 'lines')}/boilerplate")
-    joined = pages.withColumn("_site", site).join(boilerplate, "_site", "left")
-    lines = F.split(F.col(text_col), "\n")
-    left = F.filter(lines, lambda line: ~F.array_contains(F.col("_drop"), F.trim(line)))
+    rows = pages.select(F.struct("*").alias("page"), site.alias("_site"), F.col(text_col).alias("text")).join(boilerplate, "_site", "left")
+    lines = F.split("text", "\n")
+    left = F.filter(lines, lambda line: ~F.array_contains("_drop", F.trim(line)))
     chars = lambda some: F.aggregate(some, F.lit(0).cast("long"), lambda n, line: n + F.length(F.trim(line)))
-    keep = F.when(F.col("_drop").isNotNull() & (chars(left) > 0) & (chars(left) >= (1 - most_of_text) * chars(lines)), left).otherwise(lines)
-    return (
-        joined.withColumn("_left", keep)
-        .withColumn("n_lines", F.coalesce(F.size(lines), F.lit(0)).cast("long"))
-        .withColumn("n_dropped", F.when(F.col(text_col).isNull(), 0).otherwise(F.size(lines) - F.size("_left")).cast("long"))
-        .withColumn(text_col, F.array_join("_left", "\n"))
-        .select(*pages.columns, "n_lines", "n_dropped")
-    )
+    mostly_content = F.lit(True) if most_of_text >= 1 else chars(left) >= (1 - most_of_text) * chars(lines)
+    rows = rows.withColumn("left", F.when(F.col("_drop").isNotNull() & mostly_content, left).otherwise(lines))
+    added = {
+        text_col: F.array_join("left", "\n"),
+        "n_lines": F.coalesce(F.size(lines), F.lit(0)).cast("long"),
+        "n_dropped": F.coalesce(F.size(lines) - F.size("left"), F.lit(0)).cast("long"),
+    }
+    others = [c for c in pages.columns if c not in ("n_lines", "n_dropped")]
+    return rows.select(*(added.get(c, F.col("page")[c]).alias(c) for c in others), *(added[c].alias(c) for c in ("n_lines", "n_dropped")))
 
 
 def run_drop_boilerplate_lines(spark: SparkSession, root: str) -> DataFrame:

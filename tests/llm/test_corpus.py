@@ -186,7 +186,7 @@ def test_boilerplate_lines(spark, empty):
     pages = spark.createDataFrame([(n, *r, "x") for n, r in enumerate(rows)], "page long, site string, text string, line string")
     got = {r.page: r for r in lines.drop_boilerplate(pages, "site").collect()}
     assert got[3].text == "story 3\n\nend 3" and got[3].n_dropped == 2 and got[3].line == "x"
-    assert got[20].text == "Menu\nstory" and got[21].text is None and got[22].text == "Menu"
+    assert got[20].text == "Menu\nstory" and got[21].text is None and got[22].text == ""
     assert lines.drop_boilerplate(empty, "source").count() == 0
 
 
@@ -323,3 +323,23 @@ def test_piece_counts_of_whole_texts_in_any_script(spark, empty):
     assert {r.doc_id: (r.n_words, r.n_tokens) for r in wordpieces.count_pieces(docs, first, more).collect()} == want
     assert want[3][1] > 2
     assert wordpieces.count_pieces(empty, first, more).count() == 0
+
+
+def test_every_line_above_the_ratio_goes(spark, empty):
+    rng = random.Random(6)
+    told = ["Menu\nContact us today", None, "", " \n ", "only here", "long " * 4000 + "\nMenu"]
+    told += ["\n".join(rng.choice(["Menu", " Menu ", "Contact us today", f"news {n}", "", "Terms"]) for _ in range(6)) for n in range(40)]
+    pages = [(n % 45, rng.choice(["a", "b", None]), text, "clash", 1) for n, text in enumerate(told)]
+    on = Counter((site or "", line) for _, site, text, *_ in pages for line in {x.strip(" ") for x in (text or "").split("\n")})
+    size = Counter(site or "" for _, site, *_ in pages)
+    want = []
+    for key, site, text, *_ in pages:
+        lines_in = [] if text is None else text.split("\n")
+        bad = lambda line: line.strip(" ") and on[site or "", line.strip(" ")] >= 3 and 10 * on[site or "", line.strip(" ")] > size[site or ""]
+        left = [line for line in lines_in if not bad(line)]
+        want.append((key, None if text is None else "\n".join(left), len(lines_in), len(lines_in) - len(left)))
+    df = spark.createDataFrame(pages, "page long, site string, text string, _site string, n_lines long")
+    found = lines.drop_boilerplate(df, "site")
+    assert found.columns == ["page", "site", "text", "_site", "n_lines", "n_dropped"]
+    assert sorted(map(str, want)) == sorted(str((r.page, r.text, r.n_lines, r.n_dropped)) for r in found.collect())
+    assert lines.drop_boilerplate(df.limit(0), "site").count() == 0
