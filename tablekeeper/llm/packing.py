@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablekeeper import runtime
-from tablekeeper.llm.text import Texts, kept, range_hashes, slices, spread, words_of
+from tablekeeper.llm.text import Texts, byte_set, kept, range_hashes, slices, spread, words_of
 
 LENGTH = 4096
 END_OF_DOCUMENT = 1
@@ -36,14 +37,19 @@ KEPT_WORDS = 1_000_000
 class WordTokenizer:
     """Ids of whole texts for a tokenizer that treats what stands between white space on its own.
 
-    Each distinct word is tokenized once, so that time follows the vocabulary and not the text. Words that differ in
-    case alone are told apart also where the tokenizer ignores case, as its special tokens don't.
+    Each distinct word is tokenized once, so that time follows the vocabulary and not the text.
     """
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.encode = Tokenizer.from_str(tokenizer_json).encode_batch_fast
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.encode = tokenizer.encode_batch_fast
         self.forget()
+        # Where the tokenizer ignores case, a word counts as one however it is written. Its special tokens don't, so
+        # words with a character that starts one are taken as written.
+        self.lower = self._ids([ascii_uppercase]) == self._ids([ascii_lowercase])
+        starts = {t.content.encode()[0] for t in tokenizer.get_added_tokens_decoder().values() if t.content}
+        self.special = byte_set(starts.__contains__)
 
     def forget(self) -> None:
         """Start anew with no known word."""
@@ -55,7 +61,11 @@ class WordTokenizer:
     def __call__(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All tokens of consecutive texts, and where each text's begin (one bound more than texts)."""
         words = words_of(texts)
-        hashes, at, which = np.unique(range_hashes(texts, words.starts, words.ends), return_index=True, return_inverse=True)
+        written = range_hashes(texts, words.starts, words.ends, lower=self.lower)
+        marks = np.concatenate([[0], np.cumsum(self.special[texts.data])])
+        special = marks[words.ends] > marks[words.starts]
+        written[special] = range_hashes(texts, words.starts[special], words.ends[special], 2)
+        hashes, at, which = np.unique(written, return_index=True, return_inverse=True)
         if len(self.hashes) > KEPT_WORDS:
             self.forget()
         new = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
