@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekeeper import runtime
+from tablekeeper.operators.hot_keys import join_hot
 from tablekeeper.operators.keys import running_total
 
 # The fold runs in Python workers; ship this module's code with it rather than relying on worker imports.
@@ -46,6 +47,8 @@ FOLD_ROWS = 2_000_000
 _FOLD_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("quantity", T.LongType()),
         T.StructField("granted", T.BooleanType()),
         T.StructField("stock_after", T.LongType()),
     ]
@@ -71,11 +74,11 @@ def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 remaining -= q
                 granted[i] = True
             after[i] = remaining
-        yield pd.DataFrame({"seq": pdf["seq"].astype("int64"), "granted": granted, "stock_after": after})
+        yield pdf[["seq", "product_id", "quantity"]].assign(granted=granted, stock_after=after)
 
 
 def fold_requests(requests: DataFrame, partitions: int | None = None) -> DataFrame:
-    """(seq, granted, stock_after) for requests folded per product in ``seq`` order."""
+    """(seq, product_id, quantity, granted, stock_after) for requests folded per product in ``seq`` order."""
     n = partitions or requests.sparkSession.sparkContext.defaultParallelism
     # Every request of a product must reach one task. Spark drops a repartition on ``product_id`` when the
     # input already looks partitioned by it (after a join on the product), and adaptive execution may then
@@ -113,15 +116,15 @@ def _largest_group(undecided: DataFrame) -> int:
     return int(top or 0)
 
 
-def decide_contested(contested: DataFrame, fold_rows: int = FOLD_ROWS) -> DataFrame:
+def decide_contested(contested: DataFrame, fold_rows: int = FOLD_ROWS, largest: int | None = None) -> DataFrame:
     """(seq, product_id, quantity, granted, stock_after) for requests of products whose demand exceeds stock.
 
-    ``contested`` has seq, product_id, quantity and the product's stock_quantity (longs).
+    ``contested`` has seq, product_id, quantity and the product's stock_quantity (longs); ``largest`` is the number of
+    requests of its most wanted product, where that is known.
     """
     undecided = contested.select("seq", "product_id", "quantity", F.col("stock_quantity").alias("_r"))
-    if _largest_group(undecided) <= fold_rows:
-        folded = fold_requests(undecided.withColumnRenamed("_r", "stock_quantity"))
-        return contested.select("seq", "product_id", "quantity").join(folded, "seq")
+    if (_largest_group(undecided) if largest is None else largest) <= fold_rows:
+        return fold_requests(contested)
     granted_parts = []
     while True:
         largest = _largest_group(undecided)
@@ -154,13 +157,16 @@ def allocate(requests: DataFrame, products: DataFrame, fold_rows: int = FOLD_ROW
     Requests must have distinct ``seq``, a known product and a positive quantity. Returns one row per
     request: seq, product_id, quantity, granted, stock_after.
     """
-    stock = products.select("product_id", F.col("stock_quantity").cast(T.LongType()).alias("stock_quantity"))
-    asked = requests.select("seq", "product_id", F.col("quantity").cast(T.LongType()).alias("quantity")).join(
-        stock, "product_id"
+    spark = requests.sparkSession
+    asked = requests.select("seq", "product_id", F.col("quantity").cast(T.LongType()).alias("quantity"))
+    # One row per product says what is wanted of it and what there is; the requests are joined to it once.
+    demand = asked.groupBy("product_id").agg(F.sum("quantity").alias("_demand"), F.count("*").alias("n")).join(
+        products.select("product_id", F.col("stock_quantity").cast(T.LongType()).alias("stock_quantity")), "product_id"
     )
-    demand = asked.groupBy("product_id").agg(F.sum("quantity").alias("_demand"))
-    sized = asked.join(demand, "product_id")
+    demand = runtime.materialize(demand, f"{runtime.new_work_dir(spark, 'demand')}/products")
     fits = F.col("_demand") <= F.col("stock_quantity")
+    largest = demand.where(~fits).agg(F.max("n")).first()[0] or 0
+    sized = join_hot(asked, demand.select("product_id", "stock_quantity", "_demand"), "product_id", counts=demand)
 
     easy = running_total(
         sized.where(fits), "product_id", "seq", "quantity", "_used", stats_source=requests.select("seq")
@@ -168,7 +174,8 @@ def allocate(requests: DataFrame, products: DataFrame, fold_rows: int = FOLD_ROW
         "seq", "product_id", "quantity", F.lit(True).alias("granted"),
         (F.col("stock_quantity") - F.col("_used")).alias("stock_after"),
     )
-    folded = decide_contested(sized.where(~fits).select("seq", "product_id", "quantity", "stock_quantity"), fold_rows)
+    contested = sized.where(~fits).select("seq", "product_id", "quantity", "stock_quantity")
+    folded = decide_contested(contested, fold_rows, largest)
     return easy.unionByName(folded).select(
         "seq",
         "product_id",

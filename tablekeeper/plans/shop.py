@@ -20,6 +20,7 @@ from tablekeeper import runtime
 from tablekeeper.functions.text import refusal_message
 from tablekeeper.operators import allocation, keys, mutations
 from tablekeeper.operators import constraints as C
+from tablekeeper.operators.hot_keys import join_hot
 from tablekeeper.sources import specs
 from tablekeeper.sources import tables as S
 
@@ -179,9 +180,7 @@ def create_orders(
     Returns outcomes, new_orders, next_orders and log_entries.
     """
     known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    flagged = requests.select("seq", "customer_id").join(
-        known.withColumn("_known", F.lit(True)), "customer_id", "left"
-    )
+    flagged = join_hot(requests.select("seq", "customer_id"), known.withColumn("_known", F.lit(True)), "customer_id", "left")
     accepted = flagged.where(F.col("_known").isNotNull()).select("seq", "customer_id")
     start = start_order_id if start_order_id is not None else keys.max_key(orders, "order_id")
     numbered = keys.with_serial(accepted, "seq", "new_order_id", start=start)
@@ -230,11 +229,11 @@ def validate_order_items(orders: DataFrame, products: DataFrame, requests: DataF
     """Apply the add-to-order guards in order; ``reason`` is the first that applies, else NULL."""
     order_keys = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
     product_keys = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    joined = (
-        requests.select("seq", "order_id", "product_id", "quantity")
-        .join(order_keys.withColumn("_order", F.lit(True)), "order_id", "left")
-        .join(product_keys.withColumn("_product", F.lit(True)), "product_id", "left")
+    asked = requests.select("seq", "order_id", "product_id", "quantity").join(
+        order_keys.withColumn("_order", F.lit(True)), "order_id", "left"
     )
+    # One product may be what most requests are for.
+    joined = join_hot(asked, product_keys.withColumn("_product", F.lit(True)), "product_id", "left", counts=requests.groupBy("product_id").agg(F.count("*").alias("n")))
     reason = mutations.first_reason(
         [
             ("unknown_order", F.col("_order").isNull()),
