@@ -20,8 +20,11 @@ def join_hot(
     """Join ``rows`` to ``others``, which has few rows per key, on ``key``; ``how`` is 'inner' or 'left'.
 
     ``counts`` (``key``, ``n``) tells how many rows each key has where that is known already. Rows are dealt by all
-    their columns, so rows of a hot key should differ in some, such as a sequence number.
+    their columns, so rows of a hot key should differ in some, such as a sequence number. Streamed rows can't be measured
+    ahead and come in small batches; they join as usual.
     """
+    if rows.isStreaming:
+        return rows.join(others, key, how)
     hot_rows = hot_rows or HOT_ROWS
     counts = rows.groupBy(key).agg(F.count("*").alias("n")) if counts is None else counts
     hot = counts.where((F.col("n") > hot_rows) & F.col(key).isNotNull()).select(key, F.ceil(F.col("n") / hot_rows).alias("_parts"))

@@ -37,6 +37,22 @@ def test_stream_stock_allocation_matches_batch_across_restart(spark, work_dir):
     requests = spark.createDataFrame(all_rows, schema)
     accepted = shop.validate_order_items(orders, products, requests).where("accepted")
     assert rows(streamed) == rows(allocation.allocate(accepted, products))
+    left = {(r.batch_id, r.product_id): r.stock_quantity for r in spark.read.parquet(f"{out}/stock").collect()}
+    assert left == {(0, 1): 4, (0, 2): 1, (1, 1): 0, (1, 2): 1, (2, 1): 0, (2, 2): 0}
+
+
+def test_stream_return_loans_writes_each_next_table_across_restart(spark, work_dir):
+    d = dt.date(2026, 6, 1)
+    loans = table(spark, "loans", [(k, "b", "r", d, None, False) for k in "abc"])
+    schema = "seq long, loan_id string"
+    source, out, ckpt = f"{work_dir}/src", f"{work_dir}/out", f"{work_dir}/ckpt"
+    stream_schema = spark.createDataFrame([], schema).schema
+    for asked in ([(1, "a"), (2, "x")], [(3, "a"), (4, "c")]):
+        _feed(spark, None, source, schema, [asked])
+        jobs.stream_return_loans(spark.readStream.schema(stream_schema).parquet(source), loans, "2026-06-30", out, ckpt).awaitTermination()
+    closed = {n: {r.id for r in spark.read.parquet(f"{out}/loans/batch_id={n}").where("is_returned").collect()} for n in (0, 1)}
+    assert closed == {0: {"a"}, 1: {"a", "c"}}
+    assert rows(jobs.returned_loans_table(spark, loans, out)) == rows(spark.read.parquet(f"{out}/loans/batch_id=1"))
 
 
 def test_stream_order_totals_matches_batch(spark, work_dir):
