@@ -69,6 +69,34 @@ def run_reader_loans(spark: SparkSession, root: str) -> DataFrame:
     return reader_loans(S.load(spark, root, "loans"), S.load(spark, root, "circ_readers"))
 
 
+# ---------------------------------------------------------------------------------------------------------
+# Copies
+
+
+def copy_shortages(loans: DataFrame, books: DataFrame) -> DataFrame:
+    """Per book that was ever lent: the most loans out on one day, the first such day, and the copies lacking then.
+
+    A loan whose flag is false is out from its loan date on; any other until the day before its return date, or never
+    without a later one. missing_copies is NULL for an unknown or negative number of copies. Loans become changes per
+    book and day first, so a book's running count takes as many rows as it has days, however often it is lent.
+    """
+    still_out = F.coalesce(~F.col("is_returned"), F.lit(False))
+    lent = loans.where(F.col("loan_date").isNotNull() & (still_out | (F.col("return_date") > F.col("loan_date"))))
+    back = F.when(~still_out, F.struct(F.col("return_date").alias("day"), F.lit(-1).alias("change")))
+    both = F.array_compact(F.array(F.struct(F.col("loan_date").alias("day"), F.lit(1).alias("change")), back))
+    changes = lent.select("book_id", F.inline(both)).groupBy("book_id", "day").agg(F.sum("change").alias("change"))
+    out = changes.withColumn("out", F.sum("change").over(Window.partitionBy("book_id").orderBy("day")))
+    peaks = out.groupBy("book_id").agg(F.max("out").alias("peak_loans"), F.min_by("day", F.struct(-F.col("out"), "day")).alias("peak_date"))
+    missing = F.when(F.col("total_copies") >= 0, F.greatest(F.col("peak_loans") - F.col("total_copies"), F.lit(0)))
+    return books.select(F.col("id").alias("book_id"), "total_copies").join(peaks, "book_id").select(
+        "book_id", "peak_loans", "peak_date", "total_copies", missing.alias("missing_copies")
+    )
+
+
+def run_copy_shortages(spark: SparkSession, root: str) -> DataFrame:
+    return copy_shortages(S.load(spark, root, "loans"), S.load(spark, root, "circ_books"))
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Returns
 
