@@ -22,6 +22,8 @@ from tablekeeper.llm.text import Texts, Words, range_hashes, slices, spaced, who
 WINDOW = 50
 #: Windows that a task holds to settle repeats among its own documents before anything moves.
 HELD_WINDOWS = 1_000_000
+#: Neighbouring windows share the run they are counted by for about half a run; words of prose have some six bytes.
+BYTES_A_WORD = 6
 
 
 def _least_of(values: np.ndarray, width: int) -> np.ndarray:
@@ -42,14 +44,20 @@ def _windows(texts: Texts, window: int) -> tuple[Words, np.ndarray, np.ndarray,
     return words, hashes, at, keys
 
 
-def _count_windows(docs: DataFrame, window: int) -> DataFrame:
+def _sketch_width(docs: DataFrame, window: int) -> int:
+    """Counters for as many runs as texts of this size count."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return sketch.width_for(4 * size // (BYTES_A_WORD * window))
+
+
+def _count_windows(docs: DataFrame, window: int, width: int) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in slices(batches):
             words, _, at, keys = _windows(texts, window)
             owner = words.text_of_word()[at]
             new = np.ones(len(at), bool)
             new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
-            cell, n = np.unique(sketch.cells(keys[new]), return_counts=True)
+            cell, n = np.unique(sketch.cells(keys[new], width), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
 
     return docs.select("text").mapInArrow(work, "cell long, n long")
@@ -114,7 +122,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     one space. A null text has no words. Windows are told apart by 128 bits of fingerprint.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    bits = sketch.repeated(_count_windows(rows, window))
+    width = _sketch_width(rows, window)
+    bits = sketch.repeated(_count_windows(rows, window, width), width)
     found = _maybe_repeated_windows(rows, bits, window)
     first = F.min("id").over(Window.partitionBy("a", "b", "settled"))
     runs = found.withColumn("first", first).where(F.col("settled") | (F.col("id") > F.col("first")))

@@ -164,13 +164,15 @@ def _describe(rows: DataFrame, frequent: np.ndarray, size: int, percent: int) ->
 
 def _shared_entries(sets: DataFrame) -> DataFrame:
     """One row for each index entry that another set may have too."""
+    width = sketch.width_for((sets.agg(F.sum(F.octet_length("entries"))).first()[0] or 0) // 8)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cell, n = np.unique(sketch.cells(np.frombuffer(b"".join(batch.column("entries").to_pylist()), np.int64)), return_counts=True)
+            cell, n = np.unique(sketch.cells(np.frombuffer(b"".join(batch.column("entries").to_pylist()), np.int64), width), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(n)], names=["cell", "n"])
 
-    shared = sets.sparkSession.sparkContext.broadcast(sketch.repeated(sets.select("entries").mapInArrow(count, "cell long, n long")))
+    bits = sketch.repeated(sets.select("entries").mapInArrow(count, "cell long, n long"), width)
+    shared = sets.sparkSession.sparkContext.broadcast(bits)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

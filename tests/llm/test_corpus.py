@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tablekeeper.llm import chat, decontamination, language, lines, packing, passages, quality, sampling, similar, toxicity, wordpieces
+from tablekeeper.llm import chat, decontamination, language, lines, packing, passages, quality, sampling, similar, sketch, toxicity, wordpieces
 from tablekeeper.llm.text import texts_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score double"
@@ -343,3 +343,25 @@ def test_every_line_above_the_ratio_goes(spark, empty):
     assert found.columns == ["page", "site", "text", "_site", "n_lines", "n_dropped"]
     assert sorted(map(str, want)) == sorted(str((r.page, r.text, r.n_lines, r.n_dropped)) for r in found.collect())
     assert lines.drop_boilerplate(df.limit(0), "site").count() == 0
+
+
+def test_sketch_grows_with_its_keys(spark, monkeypatch):
+    monkeypatch.setattr(sketch, "LEAST_WIDTH", 1 << 15)
+    assert [sketch.width_for(n) for n in (0, 1 << 14, 1 << 40)] == [1 << 15, 1 << 18, sketch.MOST_WIDTH]
+    keys = np.random.default_rng(1).integers(-(1 << 62), 1 << 62, 60_000)
+    once, twice = keys[:50_000], keys[50_000:]
+
+    def passing(width):
+        cell, n = np.unique(sketch.cells(np.concatenate([once, twice, twice]), width), return_counts=True)
+        bits = sketch.repeated(spark.createDataFrame(list(zip(cell.tolist(), n.tolist())), "cell long, n long"), width)
+        assert sketch.maybe_repeated(bits, twice).all()
+        return sketch.maybe_repeated(bits, once).mean()
+
+    assert passing(sketch.width_for(len(keys))) < 0.03
+    assert passing(1 << 15) > 0.5
+
+
+def test_a_full_sketch_changes_no_result(docs, monkeypatch):
+    whole = [sorted(f(docs).collect()) for f in (passages.drop_repeated_passages, similar.link_similar)]
+    monkeypatch.setattr(sketch, "width_for", lambda keys: 1 << 15)
+    assert [sorted(f(docs).collect()) for f in (passages.drop_repeated_passages, similar.link_similar)] == whole
