@@ -69,12 +69,30 @@ def test_stream_order_totals_matches_batch(spark, work_dir):
     _feed(spark, None, source, schema, [changes[2:]])
     jobs.stream_order_totals(spark.readStream.schema(stream_schema).option("maxFilesPerTrigger", 1).parquet(source),
                              items, orders, out, ckpt).awaitTermination()
-    streamed = jobs.current_snapshot(spark, out, "shop_orders", orders)
+    streamed = jobs.current_order_totals(spark, out, orders)
     batch = shop.apply_item_changes(items, orders, spark.createDataFrame(changes, schema))["shop_orders"]
     assert rows(streamed) == rows(batch)
     assert {r.order_id: r.total_amount for r in streamed.collect()} == {1: D("39.00"), 2: D("0.00"), 3: D("3.00")}
 
 
+def test_stream_order_totals_writes_only_what_changed(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 2)
+    items = table(spark, "order_items", [(n, n % 10, 1, 1, D("1.00")) for n in range(100)])
+    orders = table(spark, "shop_orders", [(n, 1, NOW, D("10.00")) for n in (*range(10), 3)])
+    schema = "seq long, op string, order_item_id long, order_id long, product_id long, quantity int, price decimal(10,2)"
+    asked = [(1, "DELETE", 13, None, None, None, None), (2, "UPDATE", 23, 4, 1, 2, D("1.00")), (3, "INSERT", 13, 3, 1, 5, D("1.00")),
+             (4, "DELETE", 23, None, None, None, None), (5, "INSERT", None, 5, 1, 9, D("9.00"))]
+    source, out, ckpt = f"{work_dir}/src", f"{work_dir}/out", f"{work_dir}/ckpt"
+    stream_schema = spark.createDataFrame([], schema).schema
+    for change in asked:
+        _feed(spark, None, source, schema, [[change]])
+        jobs.stream_order_totals(spark.readStream.schema(stream_schema).parquet(source), items, orders, out, ckpt).awaitTermination()
+    written = [spark.read.parquet(f"{out}/item_changes/batch_id={n}").count() for n in range(5)]
+    assert written == [1, 2, 1, 2, 0]
+    want = {n: D("10.00") for n in range(10)} | {3: D("13.00")}
+    assert sorted((r.order_id, r.total_amount) for r in jobs.current_order_totals(spark, out, orders).collect()) == sorted([*want.items(), (3, D("13.00"))])
+
+
 def test_stream_order_totals_after_the_last_item_goes(spark, work_dir):
     items = table(spark, "order_items", [(1, 1, 1, 2, D("10.00"))])
     orders = table(spark, "shop_orders", [(1, 1, NOW, D("20.00"))])
@@ -84,7 +102,7 @@ def test_stream_order_totals_after_the_last_item_goes(spark, work_dir):
     for change in ((1, "DELETE", 1, None, None, None, None), (2, "INSERT", 2, 1, 1, 1, D("5.00"))):
         _feed(spark, None, source, schema, [[change]])
         jobs.stream_order_totals(spark.readStream.schema(stream_schema).parquet(source), items, orders, out, ckpt).awaitTermination()
-    assert [r.total_amount for r in jobs.current_snapshot(spark, out, "shop_orders", orders).collect()] == [D("5.00")]
+    assert [r.total_amount for r in jobs.current_order_totals(spark, out, orders).collect()] == [D("5.00")]
 
 
 def test_penalty_report_of_a_stream_without_batches(spark, work_dir):
