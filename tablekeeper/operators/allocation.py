@@ -1,187 +1,155 @@
 """Stock allocation: grant requests in call order while they fit the product's remaining stock.
 
 A refused request uses no stock, so the decision is not a running sum: with 10 in stock, requests 6, 6, 3
-give grant, refuse, grant. The plan splits the work so that only what truly needs an ordered fold gets one:
-
-1. products whose whole demand fits their stock grant every request natively; ``stock_after`` is the initial
-   stock minus the running total of quantities, which ``running_total`` computes in ordered buckets (no
-   single-task window);
-2. the other (contested) products' requests are folded per product, in ``seq`` order, by ``mapInPandas`` over
-   partitions hashed by product and sorted by (product, seq). The fold streams Arrow batches and keeps one
-   number per product, so a hot product is never held in memory; it emits the decision and the remaining stock.
-
-A contested product with more than ``FOLD_ROWS`` requests would make that fold one long task, so such
-products are first narrowed in parallel rounds. With remaining stock ``r`` and running demand ``P`` over the
-undecided requests in ``seq`` order, every request with ``P <= r`` is granted; the first request past that
-point is refused, and the stock left, ``r'``, is smaller than its quantity, so every later request asking for
-more than ``r'`` is refused too. Only later requests with quantity ``<= r'`` stay undecided, with stock
-``r'``. Each round grants or refuses at least one request and lowers the stock, so rounds are at most one
-more than the largest quantity asked for, and usually a handful. Once no product has more than ``FOLD_ROWS``
-undecided requests, the fold finishes them, and the stock after every request is one running total of the
-granted quantities.
+give grant, refuse, grant. Each product's requests are therefore folded in ``seq`` order. They are shuffled once, sorted
+behind a row with the product's stock, and streamed through the fold, which keeps one number.
+
+A product with more than ``FOLD_ROWS`` requests would make one long task, so its requests are cut into ranges of ``seq``
+that are folded side by side. That takes the stock with which each range begins. Counting only requests for no more than
+the stock at hand, a range that wants no more than this in all is granted whole, so its sum tells what it leaves. Only
+a range that wants more is folded to learn that. Some request of such a range is refused that the stock would have met at
+its beginning, so less is left than that quantity: there are at most as many such ranges as different quantities, and
+usually one or two, as little is left after the first.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablekeeper import runtime
-from tablekeeper.operators.hot_keys import join_hot
-from tablekeeper.operators.keys import running_total
 
 # The fold runs in Python workers; ship this module's code with it rather than relying on worker imports.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DECISION_COLUMNS = ("seq", "product_id", "quantity", "granted", "stock_after")
 
-# Largest number of one product's undecided requests that the ordered fold takes in one task.
+# Largest number of one product's requests that the ordered fold takes in one task.
 FOLD_ROWS = 2_000_000
 
-_FOLD_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("quantity", T.LongType()),
-        T.StructField("granted", T.BooleanType()),
-        T.StructField("stock_after", T.LongType()),
-    ]
-)
-
-
-def _fold_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Fold sorted (product_id, seq) rows; the remaining stock carries across batches of one partition."""
-    current, remaining = None, 0
-    for pdf in batches:
-        products = pdf["product_id"].to_numpy()
-        quantities = pdf["quantity"].to_numpy()
-        stocks = pdf["stock_quantity"].to_numpy()
-        n = len(pdf)
-        granted = [False] * n
-        after = [0] * n
-        for i in range(n):
-            product = products[i]
-            if product != current:
-                current, remaining = product, int(stocks[i])
-            q = int(quantities[i])
-            if q <= remaining:
-                remaining -= q
-                granted[i] = True
-            after[i] = remaining
-        yield pdf[["seq", "product_id", "quantity"]].assign(granted=granted, stock_after=after)
-
-
-def fold_requests(requests: DataFrame, partitions: int | None = None) -> DataFrame:
-    """(seq, product_id, quantity, granted, stock_after) for requests folded per product in ``seq`` order."""
-    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
-    # Every request of a product must reach one task. Spark drops a repartition on ``product_id`` when the
-    # input already looks partitioned by it (after a join on the product), and adaptive execution may then
-    # read that join's shuffle locally, which no longer groups by product. A shuffle on a hash of the key
-    # is never taken for the join's partitioning, so it stays in the plan.
+# Requests that a task of the fold takes, about.
+TASK_ROWS = 1_000_000
+
+# A product's requests are cut into at most so many ranges.
+MOST_RANGES = 100
+
+
+def _fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide sorted requests; a row marked ``_begins`` sets the stock for those that follow it."""
+    current, left = None, 0
+    for batch in batches:
+        begins, products, quantities = (batch.column(c).to_pylist() for c in ("_begins", "product_id", "quantity"))
+        decided, granted, after = [], [], []
+        for begin, product, quantity in zip(begins, products, quantities):
+            grant = False
+            if begin:
+                current, left = product, quantity
+            elif product == current and quantity <= left:
+                left -= quantity
+                grant = True
+            decided.append(not begin and product == current)
+            granted.append(grant)
+            after.append(left)
+        kept = [n for n in batch.schema.names if n != "_begins"]
+        columns = [*(batch.column(n) for n in kept), pa.array(granted, pa.bool_()), pa.array(after, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, [*kept, "granted", "stock_after"]).filter(pa.array(decided, pa.bool_()))
+
+
+def _fold(requests: DataFrame, stocks: DataFrame, partitions: int) -> DataFrame:
+    """``requests`` with ``granted`` and ``stock_after``, folded per (product_id, _range) from the ``stock`` in ``stocks``."""
+    begins = stocks.select("product_id", "_range", F.col("stock").alias("quantity"), F.lit(0).cast("long").alias("seq"), F.lit(True).alias("_begins"))
+    rows = requests.withColumn("_begins", F.lit(False)).unionByName(begins, allowMissingColumns=True)
+    schema = T.StructType([*(T.StructField(f.name, f.dataType) for f in requests.schema), T.StructField("granted", T.BooleanType()), T.StructField("stock_after", T.LongType())])
+    # A shuffle on a hash of the keys is never taken for the partitioning of an earlier join, so it stays in the plan.
     return (
-        requests.select("seq", "product_id", "quantity", "stock_quantity")
-        .repartition(n, F.xxhash64("product_id"))
-        .sortWithinPartitions("product_id", "seq")
-        .mapInPandas(_fold_partition, _FOLD_SCHEMA)
-    )
-
-
-def _narrow(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One parallel round over (seq, product_id, quantity, _r): (granted seqs, still undecided rows)."""
-    run = runtime.reliable_checkpoint(running_total(undecided, "product_id", "seq", "quantity", "_p"))
-    fits = F.col("_p") <= F.col("_r")
-    granted = run.where(fits).select("seq")
-    per_product = run.groupBy("product_id").agg(
-        F.min(F.when(~fits, F.col("seq"))).alias("_stop"),
-        F.coalesce(F.max(F.when(fits, F.col("_p"))), F.lit(0)).alias("_used"),
-    )
-    rest = (
-        run.join(per_product, "product_id")
-        .where(F.col("_stop").isNotNull() & (F.col("seq") > F.col("_stop")))
-        .withColumn("_r", F.col("_r") - F.col("_used"))
-        .where(F.col("quantity") <= F.col("_r"))
-        .select("seq", "product_id", "quantity", "_r")
+        rows.repartition(partitions, F.xxhash64("product_id", "_range"))
+        .sortWithinPartitions("product_id", "_range", F.desc("_begins"), "seq")
+        .mapInArrow(_fold_batches, schema)
     )
-    return granted, runtime.reliable_checkpoint(rest)
 
 
-def _largest_group(undecided: DataFrame) -> int:
-    top = undecided.groupBy("product_id").count().agg(F.max("count")).first()[0]
-    return int(top or 0)
+def _ranges(asked: DataFrame, often: dict[int, int], fold_rows: int) -> dict[int, list[int]]:
+    """For each product in ``often`` (its number of requests), the last ``seq`` of every range but the last."""
+    spark = asked.sparkSession
+    wanted = spark.createDataFrame([(p,) for p in often], "product_id long")
+    shares = [n / MOST_RANGES for n in range(1, MOST_RANGES)]
+    found = asked.join(F.broadcast(wanted), "product_id").groupBy("product_id").agg(F.percentile_approx("seq", shares, 10 * MOST_RANGES).alias("ends"))
+    ends = {}
+    for row in found.collect():
+        ranges = min(MOST_RANGES, math.ceil(often[row.product_id] / max(1, fold_rows)))
+        ends[row.product_id] = sorted({row.ends[n * MOST_RANGES // ranges - 1] for n in range(1, ranges)})
+    return ends
 
 
-def decide_contested(contested: DataFrame, fold_rows: int = FOLD_ROWS, largest: int | None = None) -> DataFrame:
-    """(seq, product_id, quantity, granted, stock_after) for requests of products whose demand exceeds stock.
+def _stocks_of_ranges(asked: DataFrame, stocks: dict[int, int], ends: dict[int, list[int]], partitions: int) -> list[tuple[int, int, int]]:
+    """(product_id, _range, stock with which the range begins) for every range of the products in ``stocks``.
 
-    ``contested`` has seq, product_id, quantity and the product's stock_quantity (longs); ``largest`` is the number of
-    requests of its most wanted product, where that is known.
+    ``asked`` has these products' requests with their ``_range`` and is read in every round. The driver holds one number for each
+    range, so about one for every ``FOLD_ROWS`` requests.
     """
-    undecided = contested.select("seq", "product_id", "quantity", F.col("stock_quantity").alias("_r"))
-    if (_largest_group(undecided) if largest is None else largest) <= fold_rows:
-        return fold_requests(contested)
-    granted_parts = []
-    while True:
-        largest = _largest_group(undecided)
-        if largest == 0:
-            break
-        if largest <= fold_rows:
-            folded = fold_requests(undecided.withColumnRenamed("_r", "stock_quantity"))
-            granted_parts.append(folded.where("granted").select("seq"))
-            break
-        granted, undecided = _narrow(undecided)
-        granted_parts.append(runtime.reliable_checkpoint(granted))
-    granted_seqs = granted_parts[0]
-    for part in granted_parts[1:]:
-        granted_seqs = granted_seqs.unionByName(part)
-    decided = contested.join(granted_seqs.withColumn("granted", F.lit(True)), "seq", "left").withColumn(
-        "granted", F.coalesce("granted", F.lit(False))
-    )
-    used = running_total(
-        decided.withColumn("_g", F.when(F.col("granted"), F.col("quantity")).otherwise(F.lit(0))),
-        "product_id", "seq", "_g", "_used",
-    )
-    return used.select(
-        "seq", "product_id", "quantity", "granted", (F.col("stock_quantity") - F.col("_used")).alias("stock_after")
-    )
-
-
-def allocate(requests: DataFrame, products: DataFrame, fold_rows: int = FOLD_ROWS) -> DataFrame:
+    spark = asked.sparkSession
+    known, now = [], {product: (0, stock) for product, stock in stocks.items()}
+    while now:
+        state = spark.createDataFrame([(p, first, stock) for p, (first, stock) in now.items()], "product_id long, _first int, _stock long")
+        open_ = asked.join(F.broadcast(state), "product_id").where("_range >= _first AND quantity <= _stock")
+        sums = open_.groupBy("product_id", "_range").agg(F.sum("quantity").alias("wanted")).collect()
+        wanted = {(r.product_id, r._range): r.wanted for r in sums}
+        short = []
+        for product, (first, stock) in now.items():
+            for n in range(first, len(ends[product]) + 1):
+                known.append((product, n, stock))
+                if wanted.get((product, n), 0) > stock:
+                    short.append(known[-1])
+                    break
+                stock -= wanted.get((product, n), 0)
+        now = {}
+        if short:
+            begins = spark.createDataFrame(short, "product_id long, _range int, stock long")
+            folded = _fold(asked.join(F.broadcast(begins), ["product_id", "_range"]).where("quantity <= stock").drop("stock"), begins, partitions)
+            left = {r.product_id: r.stock for r in folded.groupBy("product_id").agg(F.min("stock_after").alias("stock")).collect()}
+            # A range in which nothing is small enough leaves what it began with.
+            now = {p: (n + 1, left.get(p, stock)) for p, n, stock in short if n < len(ends[p])}
+    return known
+
+
+def allocate(requests: DataFrame, products: DataFrame, fold_rows: int = FOLD_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
     """Decide each request (seq, product_id, quantity) against ``products`` (product_id, stock_quantity).
 
-    Requests must have distinct ``seq``, a known product and a positive quantity. Returns one row per
-    request: seq, product_id, quantity, granted, stock_after.
+    Requests must have distinct ``seq``, a known product and a positive quantity; they are read several times, so they
+    should be a written table. Returns one row per request: seq, product_id, quantity, granted, stock_after, and
+    the requests' columns in ``keep``.
     """
     spark = requests.sparkSession
-    asked = requests.select("seq", "product_id", F.col("quantity").cast(T.LongType()).alias("quantity"))
-    # One row per product says what is wanted of it and what there is; the requests are joined to it once.
-    demand = asked.groupBy("product_id").agg(F.sum("quantity").alias("_demand"), F.count("*").alias("n")).join(
-        products.select("product_id", F.col("stock_quantity").cast(T.LongType()).alias("stock_quantity")), "product_id"
-    )
-    demand = runtime.materialize(demand, f"{runtime.new_work_dir(spark, 'demand')}/products")
-    fits = F.col("_demand") <= F.col("stock_quantity")
-    largest = demand.where(~fits).agg(F.max("n")).first()[0] or 0
-    sized = join_hot(asked, demand.select("product_id", "stock_quantity", "_demand"), "product_id", counts=demand)
-
-    easy = running_total(
-        sized.where(fits), "product_id", "seq", "quantity", "_used", stats_source=requests.select("seq")
-    ).select(
-        "seq", "product_id", "quantity", F.lit(True).alias("granted"),
-        (F.col("stock_quantity") - F.col("_used")).alias("stock_after"),
-    )
-    contested = sized.where(~fits).select("seq", "product_id", "quantity", "stock_quantity")
-    folded = decide_contested(contested, fold_rows, largest)
-    return easy.unionByName(folded).select(
+    asked = requests.select("seq", "product_id", F.col("quantity").cast("long").alias("quantity"), *keep)
+    stocks = products.select("product_id", F.lit(0).alias("_range"), F.col("stock_quantity").cast("long").alias("stock"))
+    often = F.when(F.col("n") > fold_rows, F.struct("product_id", "n"))
+    total = asked.groupBy("product_id").agg(F.count("*").alias("n")).agg(F.sum("n").alias("n"), F.collect_list(often).alias("often")).first()
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil((total.n or 0) / TASK_ROWS))
+    ranged = asked.withColumn("_range", F.lit(0))
+    if total.often:
+        ends = _ranges(asked, {r.product_id: r.n for r in total.often}, fold_rows)
+        cuts = F.broadcast(spark.createDataFrame(list(ends.items()), "product_id long, _ends array<long>"))
+        number = F.size(F.filter("_ends", lambda end: end < F.col("seq")))
+        hot = asked.select("seq", "product_id", "quantity").join(cuts, "product_id").withColumn("_range", number).drop("_ends")
+        hot = runtime.materialize(hot, f"{runtime.new_work_dir(spark, 'allocation')}/often_wanted")
+        at_first = {r.product_id: r.stock for r in stocks.join(cuts, "product_id").collect()}
+        begins = spark.createDataFrame(_stocks_of_ranges(hot, at_first, ends, partitions), "product_id long, _range int, stock long")
+        stocks = stocks.join(cuts, "product_id", "left_anti").unionByName(begins)
+        ranged = asked.join(cuts, "product_id", "left").withColumn("_range", F.when(F.col("_ends").isNull(), 0).otherwise(number)).drop("_ends")
+    return _fold(ranged, stocks, partitions).select(
         "seq",
         "product_id",
         F.col("quantity").cast(T.IntegerType()).alias("quantity"),
         "granted",
         F.col("stock_after").cast(T.IntegerType()).alias("stock_after"),
+        *keep,
     )
 
 

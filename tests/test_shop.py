@@ -1,12 +1,15 @@
 import datetime as dt
+import glob
 import os
 from decimal import Decimal as D
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from helpers import duck, rows, table
 
+from tablekeeper import runtime
 from tablekeeper.functions import text
 from tablekeeper.operators import allocation
 from tablekeeper.plans import shop
@@ -131,6 +134,21 @@ def test_allocation_in_parallel_rounds_matches_sequential_model(spark, stock, as
     assert rows(decided) == rows(sequential_allocation(stock_map, requests))
 
 
+def test_allocation_writes_each_request_at_most_once(spark):
+    """However many rounds a much wanted product takes, what is written in between doesn't grow with them."""
+    written = lambda: {f for f in glob.glob(f"{spark.sparkContext.getCheckpointDir()}/**", recursive=True) if os.path.isfile(f)}
+    products = table(spark, "shop_products", [(1, "P", D("1.00"), 300)])
+    asks = [(i, 1, 1 + (400 - i) // 20) for i in range(1, 400)]
+    req = spark.createDataFrame(asks, "seq long, product_id long, quantity int")
+    runtime.checkpoint_root(spark)
+    before = written()
+    decided = rows(allocation.allocate(req, products, fold_rows=20))
+    made = written() - before
+    assert not [f for f in made if "/rdd-" in f]
+    assert sum(pq.read_metadata(f).num_rows for f in made if f.endswith(".parquet")) <= len(asks)
+    assert decided == rows(sequential_allocation({1: 300}, asks))
+
+
 def test_allocation_rounds_on_one_hot_product(spark):
     """One product with most requests and far too little stock; every round must agree with the loop."""
     requests = [(i, 1 if i % 10 else 2, (i * 7) % 9 + 1) for i in range(1, 400)]
