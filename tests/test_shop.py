@@ -181,6 +181,19 @@ def test_add_order_items_order_flow(spark, work_dir):
     assert set(shop.read_snapshot(spark, f"{work_dir}/next")) == {"order_items", "shop_products", "shop_orders"}
 
 
+def test_outcomes_of_added_items_join_no_tables(spark, work_dir, capsys):
+    asked = [(1, 1, 1, 1), (2, 1, 1, 1_000_000), (3, 99, 1, 1), (4, 1, 99, 1)]
+    result = shop.add_order_items(shop_tables(spark), spark.createDataFrame(asked, "seq long, order_id long, product_id long, quantity int"), work_dir)
+    assert [r.outcome for r in result["outcomes"].orderBy("seq").collect()] == ["added", "insufficient_stock", "unknown_order", "unknown_product"]
+    assert [tuple(r)[:5] for r in result["refused"].orderBy("seq").collect()] == [
+        (2, "insufficient_stock", 1, 1, 1_000_000), (3, "unknown_order", 99, 1, 1), (4, "unknown_product", 1, 99, 1)
+    ]
+    capsys.readouterr()
+    for name in ("outcomes", "refused"):
+        result[name].explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_add_order_items_refusals_written_with_messages(spark, work_dir):
     t = shop_tables(spark)
     requests = spark.createDataFrame(
