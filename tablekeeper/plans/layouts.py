@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tablekeeper import runtime
 from tablekeeper.sources import published
 
-#: Rows of a bucket or file, some hundred MB for tables of a few columns.
-ROWS_PER_FILE = 5_000_000
+#: Rows of a bucket or file, which one task sorts and writes: about a hundred MB for tables of a few columns.
+ROWS_PER_FILE = 1_000_000
 
 
 def store_of(spark: SparkSession, root: str) -> str:

@@ -44,6 +44,10 @@ def test_covering_copy_is_made_once_for_each_state_of_its_source(spark, work_dir
     assert [r.path for r in published.replaced(spark, store).collect()] == [path]
 
 
+def test_a_larger_table_makes_more_files(spark):
+    assert layouts.files_for(spark.range(3_000_000)) == 3
+
+
 def test_clustered_copy_is_replaced_whole_and_skips_files(spark, items, work_dir):
     layouts.keep_clustered(items.limit(10), work_dir, "by_key", "k")
     stored = layouts.keep_clustered(items, work_dir, "by_key", "k", rows=500)
