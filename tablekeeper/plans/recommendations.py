@@ -7,6 +7,8 @@ orders hold, and pairs that small orders hold as well. All others are in too few
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,15 +19,25 @@ from tablekeeper.sources import tables as S
 #: An order of more products than this is a large one.
 SMALL_ORDER = 200
 
+#: Rows that a task pairs or adds up, about; its memory follows from them.
+TASK_ROWS = 1_000_000
+
 PAIR = ["product_a", "product_b"]
 
 
+def _tasks_for(rows: DataFrame) -> int:
+    """How many tasks to deal the written table ``rows`` to, so that they don't grow with it."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
+
+
 def _pairs_in_orders(held: DataFrame, most: int) -> DataFrame:
     """(product_a, product_b, n): the number of orders in ``held`` with both; a task pairs ``most`` products at a time."""
+    tasks = _tasks_for(held)
     parts = held.groupBy("order_id").agg(F.ceil(F.count("*") / most).alias("parts"))
     held = join_hot(held, parts, "order_id")
     some = held.select("order_id", F.col("product_id").alias("product_a"), F.pmod(F.xxhash64("product_id"), "parts").alias("part"))
     every = held.select("order_id", F.col("product_id").alias("product_b"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    some, every = (side.repartition(tasks, "order_id", "part") for side in (some, every))
     return some.join(every, ["order_id", "part"]).where("product_a < product_b").groupBy(*PAIR).agg(F.count("*").alias("n"))
 
 
@@ -62,7 +74,8 @@ def products_bought_together(items: DataFrame, out_dir: str, min_orders: int = 2
         .select("order_id", F.least("rare", "product_id").alias("product_a"), F.greatest("rare", "product_id").alias("product_b"))
         .distinct().groupBy(*PAIR).agg(F.count("*").alias("n"))
     )
-    counted = in_small.unionByName(in_large).unionByName(looked_up).groupBy(*PAIR).agg(F.sum("n").alias("orders_together"))
+    # Each part has a pair once, so adding up before the pairs are dealt would only take memory.
+    counted = in_small.unionByName(in_large).unionByName(looked_up).repartition(_tasks_for(in_small), *PAIR).groupBy(*PAIR).agg(F.sum("n").alias("orders_together"))
     found = counted.where(F.col("orders_together") >= min_orders)
     for one, product in (("orders_a", "product_a"), ("orders_b", "product_b")):
         found = found.join(orders_of.select(F.col("product_id").alias(product), F.col("n").alias(one)), product)

@@ -1,6 +1,7 @@
 """Pairs of products against a plain count over every order, with bulk orders that hold most products."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -8,6 +9,7 @@ import pytest
 
 from helpers import rows
 
+from tablekeeper.plans import recommendations
 from tablekeeper.plans.recommendations import products_bought_together
 
 
@@ -27,3 +29,10 @@ def test_equals_a_plain_count(spark, work_dir, bulk_orders, min_orders):
 
 def test_no_items(spark, work_dir):
     assert products_bought_together(spark.createDataFrame([], "order_id long, product_id long"), work_dir).isEmpty()
+
+
+def test_more_rows_are_paired_in_more_tasks(spark, capsys, monkeypatch):
+    monkeypatch.setattr(recommendations, "TASK_ROWS", 10)
+    held = spark.range(400).selectExpr("id % 100 AS order_id", "id AS product_id")
+    recommendations._pairs_in_orders(held, 6).explain()
+    assert re.search(r"hashpartitioning\(order_id#\d+L, part#\d+L, 40\)", capsys.readouterr().out)
