@@ -28,9 +28,12 @@ def _accepted(rows: DataFrame, keys: list[list[str]], folder: str) -> list[DataF
     """The rows (``_seq`` and key columns) that one-by-one inserts accept, in parts.
 
     Each round accepts the rows that come first on every key among those still undecided, and drops the rows that
-    clash with them. The earliest undecided row always wins, so every round makes progress; a table with one key
-    takes one round, others as many as the longest chain of clashes. NULL in any column of a key never clashes.
+    clash with them. The earliest undecided row always wins, so every round makes progress; there are as many rounds
+    as the longest chain of clashes. NULL in any column of a key never clashes. With one key, the first row of each value is
+    accepted, so nothing is written; rows with NULL in it are left out then, as they hold no value.
     """
+    if len(keys) == 1:
+        return [rows.dropna(subset=keys[0]).groupBy(*keys[0]).agg(F.min("_seq").alias("_seq"))]
     parts: list[DataFrame] = []
     undecided = rows
     while True:
@@ -42,8 +45,6 @@ def _accepted(rows: DataFrame, keys: list[list[str]], folder: str) -> list[DataF
         state = runtime.materialize(tagged.select(*rows.columns, first.alias("_first")), f"{folder}/round_{len(parts)}")
         winners = state.where("_first").drop("_first")
         parts.append(winners)
-        if len(keys) == 1:
-            return parts
         undecided = state.where("NOT _first").drop("_first")
         for key in keys:
             undecided = undecided.join(winners.select(*key), key, "left_anti")
@@ -103,8 +104,9 @@ def insert_rows(
         ("not_null", _any([F.col(c).isNull() for c in rules.required])),
         ("check", _any([fails_check(c) for c in rules.checks.values()])),
     ])
-    keys = {"+".join(key): [f"_key_{c}" for c in key] for key in rules.unique_columns()}
-    key_values = {f"_key_{c}": cut.get(c, F.col(c)) for key in rules.unique_columns() for c in key}
+    # Only text that may be cut needs a second column to be compared by.
+    keys = {"+".join(key): [f"_key_{c}" if c in cut else c for c in key] for key in rules.unique_columns()}
+    key_values = {f"_key_{c}": cut[c] for key in rules.unique_columns() for c in key if c in cut}
     state = batch.select(*columns, own.alias("_own"), *(v.alias(n) for n, v in key_values.items()))
     orphan = F.lit(False)
     for col, (parent, pk) in rules.references.items():
@@ -115,9 +117,9 @@ def insert_rows(
     # The row number sets equal rows apart; writing the rows fixes it.
     state = state.select(
         *columns, "_own", *key_values, orphan.alias("_orphan"),
-        F.struct(*order_by, F.monotonically_increasing_id().alias("_row")).alias("_order"),
+        F.monotonically_increasing_id().alias("_row"),
     )
-    state = runtime.materialize(state, f"{folder}/state")
+    state = runtime.materialize(state, f"{folder}/state").withColumn("_order", F.struct(*order_by, "_row"))
     found = with_clashes(state, keys, "_order", f"{folder}/rounds", eligible=F.col("_own").isNull() & ~F.col("_orphan"))
     outcome = F.coalesce(
         "_own", F.when(F.col("clash").isNotNull(), F.lit("unique")), F.when(F.col("_orphan"), F.lit("reference")), F.lit("inserted")

@@ -97,6 +97,13 @@ def test_loading_empty_tables(spark, work_dir):
     assert circulation.load_tables({n: S.empty(spark, n) for n in names}, 2026, work_dir)[0].count() == 0
 
 
+def test_one_key_is_decided_without_writing(spark, work_dir):
+    batch = spark.createDataFrame([(1, "a"), (2, "a"), (3, None), (4, None), (5, "b")], "seq long, id string")
+    got = inserts.with_clashes(batch, {"id": ["id"]}, "seq", f"{work_dir}/rounds")
+    assert {r.seq: r.clash for r in got.collect()} == {1: None, 2: "id", 3: None, 4: None, 5: None}
+    assert not os.path.exists(f"{work_dir}/rounds")
+
+
 def test_first_named_key_is_the_reason(spark, work_dir):
     batch = spark.createDataFrame([(1, "a", "x"), (2, "b", "x"), (3, "b", "y"), (4, "a", "y"), (5, "b", None)], "seq long, id string, email string")
     got = inserts.with_clashes(batch, {"id": ["id"], "email": ["email"]}, "seq", work_dir)
