@@ -72,3 +72,8 @@ def test_bucketed_copy_reads_the_buckets_of_few_keys(spark, items, work_dir, cap
     assert "SelectedBucketsCount: 1 out of 8" in plan_of(layouts.lookup(stored, "k", [1001]), capsys)
     spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert [t.name for t in spark.catalog.listTables() if t.name.startswith("made_up_items")] == ["made_up_items_by_key"]
+
+
+def test_one_file_takes_about_a_million_rows(spark):
+    # One task sorts and writes a file, so a larger copy has more files rather than larger ones.
+    assert [layouts.files_for(spark.range(n)) for n in (0, 1_000_000, 3_800_000)] == [1, 1, 4]
