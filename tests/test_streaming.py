@@ -41,6 +41,33 @@ def test_stream_stock_allocation_matches_batch_across_restart(spark, work_dir):
     assert left == {(0, 1): 4, (0, 2): 1, (1, 1): 0, (1, 2): 1, (2, 1): 0, (2, 2): 0}
 
 
+def test_stream_of_added_items_writes_the_batch_jobs_tables_across_restart(spark, work_dir):
+    # Item 2 was loaded twice, order 3 has no item, and the stored totals of orders 2 and 4 are stale.
+    items = table(spark, "order_items", [(1, 1, 1, 2, D("10.00")), (2, 1, 2, 1, D("5.00")), (2, 1, 2, 1, D("5.00")), (3, 2, 1, 1, D("7.00")), (4, None, 1, 1, D("9.00"))])
+    orders = table(spark, "shop_orders", [(1, 1, NOW, D("25.00")), (2, 1, NOW, D("1.00")), (3, 1, NOW, None), (4, 1, NOW, D("8.00"))])
+    tables = {"order_items": items, "shop_orders": orders, "shop_products": table(spark, "shop_products", [(1, "P", D("3.00"), 9), (2, "Q", D("99999999.00"), 5)])}
+    schema = "seq long, order_id long, product_id long, quantity int"
+    asked = [[(1, 1, 1, 4), (2, 3, 1, 1)], [(3, 1, 1, 2), (4, 2, 1, 9), (5, 9, 1, 1)], [(6, 2, 1, 1), (7, 3, 2, 2)]]
+    source, out, ckpt = f"{work_dir}/src", f"{work_dir}/out", f"{work_dir}/ckpt"
+    stream_schema = spark.createDataFrame([], schema).schema
+    for part in asked:
+        _feed(spark, None, source, schema, [part])
+        jobs.stream_add_order_items(spark.readStream.schema(stream_schema).parquet(source), tables, out, ckpt).awaitTermination()
+    batch = shop.add_order_items(tables, spark.createDataFrame([r for part in asked for r in part], schema), f"{work_dir}/batch")
+    for name, before in tables.items():
+        assert rows(spark.read.schema(before.schema).parquet(f"{out}/{name}/batch_id=2")) == rows(batch[name])
+    totals = {r.order_id: r.total_amount for r in spark.read.parquet(f"{out}/shop_orders/batch_id=2").collect()}
+    assert totals == {1: D("43.00"), 2: D("10.00"), 3: None, 4: D("8.00")}
+
+
+def test_totals_take_only_added_items_and_the_sums_of_the_others(spark):
+    orders = table(spark, "shop_orders", [(1, 1, NOW, D("0.00")), (2, 1, NOW, D("1.00")), (3, 1, NOW, D("2.00"))])
+    sums = spark.createDataFrame([(1, D("20.00")), (2, D("7.00"))], "order_id long, _sum decimal(31,2)")
+    added = table(spark, "order_items", [(8, 1, 1, 2, D("1.50")), (9, 3, 1, 1, D("4.00"))])
+    found = shop.totals_with_added(orders, sums, added)
+    assert {r.order_id: r.total_amount for r in found.collect()} == {1: D("23.00"), 2: D("1.00"), 3: D("4.00")}
+
+
 def test_stream_return_loans_writes_each_next_table_across_restart(spark, work_dir):
     d = dt.date(2026, 6, 1)
     loans = table(spark, "loans", [(k, "b", "r", d, None, False) for k in "abc"])
