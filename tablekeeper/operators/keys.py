@@ -131,7 +131,7 @@ def with_uuid(df: DataFrame, name: str = "id", from_cols: list[str] | None = Non
     return df.withColumn(name, F.expr("uuid()"))
 
 
-def max_key(df: DataFrame, col: str) -> int:
-    """The largest value of an integer key, 0 for an empty table (one scalar to the driver)."""
+def max_key(df: DataFrame, col: str, empty: int = 0) -> int:
+    """The largest value of an integer key, ``empty`` for an empty table (one scalar to the driver)."""
     value = df.agg(F.max(col)).first()[0]
-    return int(value) if value is not None else 0
+    return int(value) if value is not None else empty

@@ -45,7 +45,7 @@ def place_baskets(shop: dict[str, DataFrame], lines: DataFrame, as_of: dt.dateti
         F.col("order_item_id").alias("seq"), "order_id", "product_id", "quantity"
     )
     checked = runtime.materialize(shp.validate_order_items(created, products, requests), f"{work_dir}/guards")
-    decisions, added, outcomes, refused = shp.fill_requests(checked, products, shop["order_items"], work_dir)
+    decisions, added, outcomes, refused = shp.fill_requests(checked, products, keys.max_key(shop["order_items"], "order_item_id"), work_dir)
 
     filled = outcomes.join(checked.select("seq", "order_id", "quantity"), "seq").groupBy("order_id").agg(
         F.count_if(F.col("outcome") == "added").alias("items_added"),

@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 from helpers import rows, table
+from pyspark.sql import functions as F
 
 from tablekeeper.operators import allocation
 from tablekeeper.plans import shop
@@ -60,6 +61,22 @@ def test_stream_of_added_items_writes_the_batch_jobs_tables_across_restart(spark
     assert totals == {1: D("43.00"), 2: D("10.00"), 3: None, 4: D("8.00")}
 
 
+def test_stream_of_added_items_reads_stored_items_in_its_first_batch_only(spark, work_dir):
+    items = table(spark, "order_items", [(-3, 1, 1, 2, D("10.00")), (-2, None, 1, 1, D("5.00"))])
+    tables = {"order_items": items, "shop_orders": table(spark, "shop_orders", [(1, 1, NOW, D("1.00"))]), "shop_products": table(spark, "shop_products", [(1, "P", D("3.00"), 2)])}
+    schema = "seq long, order_id long, product_id long, quantity int"
+    source, out, ckpt = f"{work_dir}/src", f"{work_dir}/out", f"{work_dir}/ckpt"
+    stream_schema = spark.createDataFrame([], schema).schema
+    # The first request is refused, so the second batch still numbers its item after the stored ones.
+    for asked in ((1, 1, 1, 9), (2, 1, 1, 1), (3, 1, 1, 1)):
+        _feed(spark, None, source, schema, [[asked]])
+        jobs.stream_add_order_items(spark.readStream.schema(stream_schema).parquet(source), tables, out, ckpt).awaitTermination()
+        tables["order_items"] = items.withColumn("order_item_id", F.raise_error(F.lit("read again")).cast("long"))
+    outcomes = spark.read.parquet(f"{out}/outcomes").select("seq", "outcome", "new_item_id")
+    assert rows(outcomes) == [(1, "insufficient_stock", None), (2, "added", -1), (3, "added", 0)]
+    assert [r.total_amount for r in spark.read.parquet(f"{out}/shop_orders/batch_id=2").collect()] == [D("26.00")]
+
+
 def test_totals_take_only_added_items_and_the_sums_of_the_others(spark):
     orders = table(spark, "shop_orders", [(1, 1, NOW, D("0.00")), (2, 1, NOW, D("1.00")), (3, 1, NOW, D("2.00"))])
     sums = spark.createDataFrame([(1, D("20.00")), (2, D("7.00"))], "order_id long, _sum decimal(31,2)")
