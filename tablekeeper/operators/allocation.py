@@ -119,18 +119,22 @@ def _stocks_of_ranges(asked: DataFrame, stocks: dict[int, int], ends: dict[int,
     return known
 
 
-def allocate(requests: DataFrame, products: DataFrame, fold_rows: int = FOLD_ROWS, keep: tuple[str, ...] = ()) -> DataFrame:
+def allocate(
+    requests: DataFrame, products: DataFrame, fold_rows: int = FOLD_ROWS, keep: tuple[str, ...] = (), counts: DataFrame | None = None
+) -> DataFrame:
     """Decide each request (seq, product_id, quantity) against ``products`` (product_id, stock_quantity).
 
     Requests must have distinct ``seq``, a known product and a positive quantity; they are read several times, so they
     should be a written table. Returns one row per request: seq, product_id, quantity, granted, stock_after, and
-    the requests' columns in ``keep``.
+    the requests' columns in ``keep``. ``counts`` (product_id, n) tells how many requests each product has at most, where that
+    is known already; it may name other products too.
     """
     spark = requests.sparkSession
     asked = requests.select("seq", "product_id", F.col("quantity").cast("long").alias("quantity"), *keep)
     stocks = products.select("product_id", F.lit(0).alias("_range"), F.col("stock_quantity").cast("long").alias("stock"))
+    counts = asked.groupBy("product_id").agg(F.count("*").alias("n")) if counts is None else counts.where(F.col("product_id").isNotNull())
     often = F.when(F.col("n") > fold_rows, F.struct("product_id", "n"))
-    total = asked.groupBy("product_id").agg(F.count("*").alias("n")).agg(F.sum("n").alias("n"), F.collect_list(often).alias("often")).first()
+    total = counts.agg(F.sum("n").alias("n"), F.collect_list(often).alias("often")).first()
     partitions = max(spark.sparkContext.defaultParallelism, math.ceil((total.n or 0) / TASK_ROWS))
     ranged = asked.withColumn("_range", F.lit(0))
     if total.often:

@@ -159,6 +159,24 @@ def test_allocation_rounds_on_one_hot_product(spark):
     assert rows(decided) == rows(sequential_allocation(stock_map, requests))
 
 
+def test_allocation_takes_counts_that_include_refused_requests(spark):
+    """Product 9 is unknown and some requests name none, so none of theirs get as far as the allocation."""
+    requests = [(n, 1 + n % 2, 1 + n % 3) for n in range(60)]
+    stock_map = {1: 30, 2: 9}
+    products = table(spark, "shop_products", [(k, "P", D("1.00"), v) for k, v in stock_map.items()])
+    counts = spark.createDataFrame([(1, 45), (2, 30), (9, 80), (None, 70)], "product_id long, n long")
+    asked = spark.createDataFrame(requests, "seq long, product_id long, quantity int")
+    assert rows(allocation.allocate(asked, products, fold_rows=10, counts=counts)) == rows(sequential_allocation(stock_map, requests))
+    assert allocation.allocate(asked.limit(0), products, fold_rows=10, counts=counts).isEmpty()
+
+
+def test_next_tables_read_the_added_items_and_not_every_request(spark, work_dir):
+    asked = [(1, 1, 1, 1), (2, 1, 1, 1_000_000), (3, 99, 1, 1), (4, 1, None, 1)]
+    result = shop.add_order_items(shop_tables(spark), spark.createDataFrame(asked, "seq long, order_id long, product_id long, quantity int"), work_dir)
+    for name in ("order_items", "shop_products", "shop_orders"):
+        assert {path.split("/")[-2] for path in result[name].inputFiles()} == {"added"}
+
+
 def test_add_order_items_order_flow(spark, work_dir):
     """Customer 5 and product 6 (price 100.00, stock 10) join the seed; an order for 6 units is added."""
     t = shop_tables(spark)
