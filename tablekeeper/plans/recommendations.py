Deal the products of small orders once, and only pairs that can still count

Symptom: products_bought_together shuffled far more than it read.
Evidence: on 0.4 million order items it wrote 35 MB of shuffle data and read 42 MB. Products moved to be marked as part of a large order, moved twice more to be paired, and every pair then moved again though most are in a single order.
Fix: the list of large orders is written first, so a short one is sent to the products. Products of small orders are dealt once for both sides of a pair. Pairs in too few small orders are dealt again only if large orders hold them too.
Effect: at 1 GB of input CPU 956 -> 741 s, shuffle 4.73 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 0.96 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 605 -> 537 MB; at 6 GB of input CPU 5407 -> 3392 s, shuffle 29.80 -> 14.74 GB, spill 4.37 -> 1.31 GB, read 7.50 -> 5.78 GB, longest task 17 -> 26 s, peak JVM execution memory of a task 1309 -> 1141 MB; with hot keys, at 1 GB of input CPU 1239 -> 982 s, shuffle 4.83 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 1.46 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 571 -> 537 MB.

@@ -22,6 +22,9 @@ SMALL_ORDER = 200
 #: Rows that a task pairs or adds up, about; its memory follows from them.
 TASK_ROWS = 1_000_000
 
+#: So many pairs, of two keys each, are sent to every task rather than dealt.
+FEW_PAIRS = 100_000
+
 PAIR = ["product_a", "product_b"]
 
 
@@ -30,6 +33,15 @@ def _tasks_for(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.count() / TASK_ROWS))
 
 
+def _pairs_in_small_orders(held: DataFrame) -> DataFrame:
+    """(product_a, product_b, n): the number of orders in ``held`` with both; a task pairs whole orders, dealt once for both sides."""
+    # A task sorts its products once for each side.
+    tasks = max(2 * _tasks_for(held), int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = held.repartition(tasks, "order_id")
+    some, every = (dealt.select("order_id", F.col("product_id").alias(product)) for product in PAIR)
+    return some.join(every, "order_id").where("product_a < product_b").groupBy(*PAIR).agg(F.count("*").alias("n"))
+
+
 def _pairs_in_orders(held: DataFrame, most: int) -> DataFrame:
     """(product_a, product_b, n): the number of orders in ``held`` with both; a task pairs ``most`` products at a time."""
     tasks = _tasks_for(held)
@@ -50,15 +62,16 @@ def products_bought_together(items: DataFrame, out_dir: str, min_orders: int = 2
     """
     held = items.select("order_id", "product_id").dropna().distinct()
     held = runtime.materialize(held, f"{out_dir}/held")
-    # A product in too few orders is in no pair.
     orders_of = runtime.materialize(held.groupBy("product_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders), f"{out_dir}/orders_of")
+    # Written first, a short list of large orders is known to be short, so products needn't move to be marked.
+    sizes = runtime.materialize(held.groupBy("order_id").agg(F.count("*").alias("n")).where(F.col("n") > small_order), f"{out_dir}/sizes")
+    # A product in too few orders is in no pair.
     held = join_hot(held, orders_of.select("product_id"), "product_id", counts=orders_of)
-    sizes = held.groupBy("order_id").agg(F.count("*").alias("n")).where(F.col("n") > small_order)
     marked = join_hot(held, sizes.select("order_id", F.lit(True).alias("large")), "order_id", "left", counts=sizes)
     held = runtime.materialize(marked.select("order_id", "product_id", F.col("large").isNotNull().alias("large")), f"{out_dir}/sized")
 
     large = held.where("large").drop("large")
-    in_small = runtime.materialize(_pairs_in_orders(held.where("NOT large").drop("large"), small_order), f"{out_dir}/in_small")
+    in_small = runtime.materialize(_pairs_in_small_orders(held.where("NOT large").drop("large")), f"{out_dir}/in_small")
     common = large.groupBy("product_id").agg(F.count("*").alias("n"), F.lit(True).alias("common")).where(F.col("n") >= min_orders)
     large = runtime.materialize(
         join_hot(large, common.drop("n"), "product_id", "left", counts=common.drop("common")).select("order_id", "product_id", F.col("common").isNotNull().alias("common")),
@@ -74,8 +87,14 @@ def products_bought_together(items: DataFrame, out_dir: str, min_orders: int = 2
         .select("order_id", F.least("rare", "product_id").alias("product_a"), F.greatest("rare", "product_id").alias("product_b"))
         .distinct().groupBy(*PAIR).agg(F.count("*").alias("n"))
     )
+    also = runtime.materialize(in_large.unionByName(looked_up), f"{out_dir}/also_in_large")
+    # A pair in too few small orders can only be in enough orders if large ones hold it as well.
+    enough = F.col("n") >= min_orders
+    undecided = in_small.where(~enough)
+    if also.count() <= FEW_PAIRS:
+        undecided = undecided.join(F.broadcast(also.select(*PAIR)), PAIR, "left_semi")
     # Each part has a pair once, so adding up before the pairs are dealt would only take memory.
-    counted = in_small.unionByName(in_large).unionByName(looked_up).repartition(_tasks_for(in_small), *PAIR).groupBy(*PAIR).agg(F.sum("n").alias("orders_together"))
+    counted = in_small.where(enough).unionByName(undecided).unionByName(also).repartition(_tasks_for(in_small), *PAIR).groupBy(*PAIR).agg(F.sum("n").alias("orders_together"))
     found = counted.where(F.col("orders_together") >= min_orders)
     for one, product in (("orders_a", "product_a"), ("orders_b", "product_b")):
         found = found.join(orders_of.select(F.col("product_id").alias(product), F.col("n").alias(one)), product)

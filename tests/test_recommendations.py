@@ -27,6 +27,22 @@ def test_equals_a_plain_count(spark, work_dir, bulk_orders, min_orders):
     assert rows(products_bought_together(items, work_dir, min_orders, small_order=6)) == rows(want)
 
 
+@pytest.mark.parametrize("few_pairs", [0, 100])
+def test_a_pair_that_small_and_large_orders_hold_once_each(spark, work_dir, monkeypatch, few_pairs):
+    monkeypatch.setattr(recommendations, "FEW_PAIRS", few_pairs)
+    held = [(1, 1), (1, 2), (2, 1), (2, 3), *((3, product) for product in (1, 2, 4, 5, 6))]
+    items = spark.createDataFrame(held, "order_id long, product_id long")
+    assert rows(products_bought_together(items, work_dir, 2, small_order=1)) == [(1, 2, 2, 3, 2)]
+    assert rows(products_bought_together(items, f"{work_dir}/other", 2, small_order=2)) == [(1, 2, 2, 3, 2)]
+
+
+def test_products_of_small_orders_are_dealt_once_for_both_sides_of_a_pair(spark):
+    held = spark.range(400).selectExpr("id % 100 AS order_id", "id AS product_id")
+    pairs = recommendations._pairs_in_small_orders(held)
+    assert len(pairs.collect()) == 600
+    assert "ReusedExchange" in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_items(spark, work_dir):
     assert products_bought_together(spark.createDataFrame([], "order_id long, product_id long"), work_dir).isEmpty()
 
